@@ -15,7 +15,10 @@ from lossrun.config import DEFAULT
 from lossrun.operators import claims as C
 from lossrun.operators import policy as P
 from lossrun.operators import premium as M
+from lossrun.operators import quality as Qc
+from lossrun.plans import diagnostics as D
 from lossrun.plans import exhibits as X
+from lossrun.plans import reports as R
 from lossrun.sources import Sources, read_source
 
 
@@ -263,3 +266,115 @@ def exhibit_by_accident_quarter(spark: SparkSession, source_dir: str) -> DataFra
 def exhibit_by_accident_quarter_paid_basis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exhibit 2 with loss measured as paid loss net of recovery."""
     return X.exhibit_by_accident_quarter(_src(spark, source_dir), replace(DEFAULT, loss_basis="paid"))
+
+
+# ---------------------------------------------------------------- summaries
+
+
+def exposure_by_agency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earned exposure and premium per selling agency from Exhibit 1."""
+    return R.exposure_by_agency(X.exhibit_by_attributes(_src(spark, source_dir)))
+
+
+def claim_frequency_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim frequency per accident quarter and coverage."""
+    return R.claim_frequency_by_quarter(X.exhibit_by_accident_quarter(_src(spark, source_dir)))
+
+
+def loss_ratio_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incurred loss ratio per accident quarter and coverage."""
+    return R.loss_ratio_by_quarter(X.exhibit_by_accident_quarter(_src(spark, source_dir)))
+
+
+def frequency_by_bi_limit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim frequency per BI limit band and coverage."""
+    return R.frequency_by_bi_limit(X.exhibit_by_accident_quarter(_src(spark, source_dir)))
+
+
+def loss_ratio_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incurred loss ratio per rating territory and coverage."""
+    return R.loss_ratio_by_territory(X.exhibit_by_accident_quarter(_src(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- diagnostics
+
+
+def multi_row_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy terms that Exhibit 1 splits into several rows."""
+    return D.multi_row_terms(X.exhibit_by_attributes(_src(spark, source_dir)))
+
+
+def duplicate_raw_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicle keys repeated in the raw vehicle table."""
+    return D.duplicate_raw_vehicles(_src(spark, source_dir).pol_vehicleraw)
+
+
+def vehicles_without_onlevel_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scoped vehicle terms found in none of the on-level premium tables."""
+    return D.vehicles_without_onlevel_premium(X.vehicle_premium_rows(_src(spark, source_dir)))
+
+
+def orphan_premium_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the coverage, raw-vehicle and premium tables whose vehicle key matches no vehicle term."""
+    src = _src(spark, source_dir)
+    names = ["pol_cvg", "pol_vehicleraw"] + [t for _, t, _ in DEFAULT.premium_sources]
+    return D.orphan_key_rows(spark, src.pol_vehicle, [(n, src[n]) for n in names])
+
+
+def overlapping_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of different terms of one policy whose in-force spans overlap."""
+    return D.overlapping_terms(X.exhibit_by_attributes(_src(spark, source_dir)))
+
+
+def unattached_claim_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim features inside no policy-term row."""
+    src = _src(spark, source_dir)
+    return D.unattached_claim_features(X.claim_features(src), X.exhibit_by_attributes(src))
+
+
+def multiply_attached_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim features attached to more than one policy-term row."""
+    return D.multiply_attached_features(X.attached_claims(_src(spark, source_dir)))
+
+
+def claims_without_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attached claim cells with no premium cell to join."""
+    src = _src(spark, source_dir)
+    return D.claims_without_exposure(X.quarter_claims_long(src), X.quarter_premium_totals(src))
+
+
+def loss_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incurred loss per coverage from scoped features through attachment to Exhibit 2."""
+    src = _src(spark, source_dir)
+    vehicles = X.vehicle_attribute_rows(src)
+    terms = X.exhibit_by_attributes_from(vehicles)
+    features = X.claim_features(src)
+    attached = C.attach_claims_to_terms(features, terms)
+    unattached = D.unattached_claim_features(features, terms)
+    exhibit2 = X.exhibit_by_accident_quarter_from(vehicles, terms, features)
+    return D.loss_conservation(spark, features, attached, unattached, exhibit2)
+
+
+def slice_day_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicle terms' days inside the calendar window against their quarter slices' days."""
+    return D.slice_day_reconciliation(X.vehicle_premium_rows(_src(spark, source_dir)))
+
+
+def claim_coverage_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Analysis coverage of every recorded peril and coverage-code pair, with record counts."""
+    return D.claim_coverage_map(_src(spark, source_dir).t_loss_reserve)
+
+
+# ---------------------------------------------------------------- data tests
+
+
+def mart_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The declared data tests of both marts, with their failure counts."""
+    src = _src(spark, source_dir)
+    return Qc.mart_tests(X.exhibit_by_attributes(src), X.exhibit_by_accident_quarter(src))
+
+
+def source_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Not-null and uniqueness tests on the keys of the raw sources."""
+    src = _src(spark, source_dir)
+    return Qc.source_key_tests(src.pol_vehicle, src.pol_vehicleraw, src.pol_cvg, src.t_loss_reserve)
