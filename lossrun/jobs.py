@@ -18,8 +18,12 @@ from lossrun.operators import premium as M
 from lossrun.operators import quality as Qc
 from lossrun.plans import diagnostics as D
 from lossrun.plans import exhibits as X
+from lossrun.plans import refresh
 from lossrun.plans import reports as R
+from lossrun.runtime import fresh_run_dir
 from lossrun.sources import Sources, read_source
+from lossrun.sources import database as db
+from lossrun.streaming import reserves as streams
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -378,3 +382,47 @@ def source_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Not-null and uniqueness tests on the keys of the raw sources."""
     src = _src(spark, source_dir)
     return Qc.source_key_tests(src.pol_vehicle, src.pol_vehicleraw, src.pol_cvg, src.t_loss_reserve)
+
+
+# ---------------------------------------------------------------- snapshots, refresh, streams
+
+
+def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the twelve source tables into a fresh snapshot folder; rows written per table."""
+    manifest = db.default_manifest(source_dir, source_dir)
+    out = f"{fresh_run_dir(spark, 'source_snapshot')}/sources"
+    return db.report_frame(spark, db.snapshot(spark, manifest, out))
+
+
+def claims_query_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy only in-scope reserve records, filtered by the source, and return the copy."""
+    manifest = db.default_manifest(None, source_dir, claims_query=True)
+    out = f"{fresh_run_dir(spark, 'claims_query_snapshot')}/sources"
+    db.snapshot(spark, manifest, out, only=["t_loss_reserve"])
+    return db.typed_copy(spark, out, "t_loss_reserve")
+
+
+def monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled full refresh into a fresh run folder; rows written per mart."""
+    manifest = db.default_manifest(source_dir, source_dir)
+    result = refresh.monthly_refresh(spark, manifest, fresh_run_dir(spark, "monthly_refresh"))
+    return refresh.result_frame(spark, result)
+
+
+def _reserve_files(source_dir: str) -> str:
+    return f"{source_dir.rstrip('/')}/t_loss_reserve*.parquet"
+
+
+def reserve_stream_claim_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim features maintained by a stream over the reserve files, after all have arrived."""
+    state = fresh_run_dir(spark, "reserve_stream_claim_features")
+    streams.maintain_claim_features(spark, _reserve_files(source_dir), state)
+    return streams.published_claim_features(spark, state)
+
+
+def reserve_stream_quarter_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim cells maintained by a stream over the reserve files against fixed policy terms."""
+    state = fresh_run_dir(spark, "reserve_stream_quarter_claims")
+    terms = X.exhibit_by_attributes(_src(spark, source_dir))
+    streams.maintain_quarter_claims(spark, _reserve_files(source_dir), terms, state)
+    return streams.published_quarter_claims(spark, state)
