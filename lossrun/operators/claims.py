@@ -92,8 +92,18 @@ def claim_features(scoped: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     return claim_flags(features)
 
 
-def term_month_spans(terms: DataFrame) -> DataFrame:
-    """Each term row once per calendar month its span [pol_state_eff_dt, row_xptn_dt) touches.
+# Term rows spanning more months than this join claims on the policy alone, so an
+# open-ended expiry cannot expand one row into thousands of month keys.
+MAX_SPAN_MONTHS = 36
+
+
+def _span_months():
+    return month_index(F.date_sub(F.col("row_xptn_dt"), 1)) - month_index("pol_state_eff_dt") + 1
+
+
+def term_month_spans(terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
+    """Each term row with a span of at most ``max_span_months`` months, once per calendar
+    month its span [pol_state_eff_dt, row_xptn_dt) touches.
 
     The month is the equi-key of the range join below. It splits a policy with
     many claims over many tasks, and a feature meets only the terms in force in its
@@ -102,7 +112,8 @@ def term_month_spans(terms: DataFrame) -> DataFrame:
     first = month_index("pol_state_eff_dt")
     last = month_index(F.date_sub(F.col("row_xptn_dt"), 1))
     return (
-        terms.where(F.col("pol_num").isNotNull() & (F.col("pol_state_eff_dt") < F.col("row_xptn_dt")))
+        _valid_terms(terms)
+        .where(_span_months() <= max_span_months)
         .select(
             "pol_num", "pol_pk", "pol_state_eff_dt", "row_xptn_dt",
             F.explode(F.sequence(first, last)).alias("loss_month"),
@@ -110,26 +121,60 @@ def term_month_spans(terms: DataFrame) -> DataFrame:
     )
 
 
-def attach_claims_to_terms(features: DataFrame, terms: DataFrame) -> DataFrame:
+def long_term_rows(terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
+    """Term rows spanning more than ``max_span_months`` months, joined on the policy alone."""
+    return _valid_terms(terms).where(_span_months() > max_span_months).select(
+        "pol_num", "pol_pk", "pol_state_eff_dt", "row_xptn_dt"
+    )
+
+
+def _valid_terms(terms: DataFrame) -> DataFrame:
+    return terms.where(F.col("pol_num").isNotNull() & (F.col("pol_state_eff_dt") < F.col("row_xptn_dt")))
+
+
+def _in_force(features: DataFrame, terms: DataFrame, keys: tuple[str, ...]):
+    cond = (terms["pol_state_eff_dt"] <= features["loss_dt"]) & (features["loss_dt"] < terms["row_xptn_dt"])
+    for k in keys:
+        cond = (features[k] == terms[k]) & cond
+    return cond
+
+
+def keyed_features(features: DataFrame) -> DataFrame:
+    """Features that can attach (a policy number is set), with their loss month."""
+    return features.where(F.col("pol_num").isNotNull()).withColumn("loss_month", month_index("loss_dt"))
+
+
+def attach_claims_to_terms(features: DataFrame, terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
     """Pair each feature with every term row of its policy in force on the loss date.
 
     In force means ``pol_state_eff_dt <= loss_dt < row_xptn_dt`` (the uncapped
     expiry). A feature in overlapping rows appears once per row; one in none is
     dropped. Adds ``pol_pk`` and ``yyyyqt``, the accident quarter of ``acc_mo``.
     """
-    spans = term_month_spans(terms)
-    keyed = features.where(F.col("pol_num").isNotNull()).withColumn("loss_month", month_index("loss_dt"))
-    joined = keyed.join(
-        spans,
-        (keyed["pol_num"] == spans["pol_num"])
-        & (keyed["loss_month"] == spans["loss_month"])
-        & (spans["pol_state_eff_dt"] <= keyed["loss_dt"])
-        & (keyed["loss_dt"] < spans["row_xptn_dt"]),
-        "inner",
+    keyed = keyed_features(features)
+    spans = term_month_spans(terms, max_span_months)
+    longs = long_term_rows(terms, max_span_months)
+    out = [F.col(c) for c in FEATURE_COLUMNS]
+    by_month = keyed.join(spans, _in_force(keyed, spans, ("pol_num", "loss_month")), "inner").select(
+        *[keyed[c] for c in FEATURE_COLUMNS], spans["pol_pk"]
     )
-    return joined.select(
-        *[keyed[c] for c in FEATURE_COLUMNS], spans["pol_pk"], accident_quarter("acc_mo").alias("yyyyqt")
+    by_policy = keyed.join(longs, _in_force(keyed, longs, ("pol_num",)), "inner").select(
+        *[keyed[c] for c in FEATURE_COLUMNS], longs["pol_pk"]
     )
+    return by_month.unionByName(by_policy).select(*out, "pol_pk", accident_quarter("acc_mo").alias("yyyyqt"))
+
+
+def unattached_features(features: DataFrame, terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
+    """Features in force under no term row: the anti-join of ``attach_claims_to_terms``.
+
+    Features with a NULL policy number can match nothing and skip the join.
+    """
+    keyed = keyed_features(features)
+    spans = term_month_spans(terms, max_span_months)
+    longs = long_term_rows(terms, max_span_months)
+    missed = keyed.join(spans, _in_force(keyed, spans, ("pol_num", "loss_month")), "left_anti")
+    missed = missed.join(longs, _in_force(missed, longs, ("pol_num",)), "left_anti").select(*FEATURE_COLUMNS)
+    return missed.unionByName(features.where(F.col("pol_num").isNull()).select(*FEATURE_COLUMNS))
 
 
 def quarter_claims(attached: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from lossrun.config import DEFAULT, Settings
 from lossrun.functions import days_between, month_index
 from lossrun.operators import claims as C
 from lossrun.operators import quarters as Q
-from lossrun.operators.claims import FEATURE_COLUMNS, FEATURE_KEYS
+from lossrun.operators.claims import FEATURE_KEYS
 
 
 def multi_row_terms(exhibit1: DataFrame) -> DataFrame:
@@ -73,56 +73,52 @@ def orphan_key_rows(spark: SparkSession, pol_vehicle: DataFrame, tables: Sequenc
     )
 
 
-def overlapping_terms(exhibit1: DataFrame) -> DataFrame:
+def overlapping_terms(exhibit1: DataFrame, max_span_months: int = C.MAX_SPAN_MONTHS) -> DataFrame:
     """Pairs of different terms of one policy whose spans [pol_state_eff_dt, row_xptn_dt) overlap.
 
     Of two overlapping rows, the one starting later starts inside the other. So
     each row is matched, by policy and month, only against rows starting within
-    one of its own months: no policy's rows are paired all against all.
+    one of its own months: no policy's rows are paired all against all. Rows
+    spanning more than ``max_span_months`` months are matched on the policy alone.
     """
     rows = exhibit1.where(
         F.col("pol_num").isNotNull() & (F.col("pol_state_eff_dt") < F.col("row_xptn_dt"))
     ).select("pol_num", "pol_pk", F.col("pol_state_eff_dt").alias("start"), F.col("row_xptn_dt").alias("end"))
-    spans = rows.select(
-        "*", F.explode(F.sequence(month_index("start"), month_index(F.date_sub(F.col("end"), 1)))).alias("month")
-    ).alias("l")
-    starts = rows.withColumn("month", month_index("start")).alias("r")
-    pairs = spans.join(
-        starts,
-        (F.col("l.pol_num") == F.col("r.pol_num"))
-        & (F.col("l.month") == F.col("r.month"))
-        & (F.col("l.pol_pk") != F.col("r.pol_pk"))
-        & (F.col("l.start") <= F.col("r.start"))
-        & (F.col("r.start") < F.col("l.end")),
-    )
-    return (
-        pairs.select(
+    first, last = month_index("start"), month_index(F.date_sub(F.col("end"), 1))
+    short = rows.where(last - first < max_span_months)
+    spans = short.select("*", F.explode(F.sequence(first, last)).alias("month")).alias("l")
+    longs = rows.where(last - first >= max_span_months).alias("l")
+    starts = rows.withColumn("month", first).alias("r")
+
+    def inside(extra):
+        return (
+            (F.col("l.pol_num") == F.col("r.pol_num"))
+            & (F.col("l.pol_pk") != F.col("r.pol_pk"))
+            & (F.col("l.start") <= F.col("r.start"))
+            & (F.col("r.start") < F.col("l.end"))
+            & extra
+        )
+
+    pairs = [spans.join(starts, inside(F.col("l.month") == F.col("r.month"))), longs.join(starts, inside(F.lit(True)))]
+    picked = [
+        p.select(
             F.col("l.pol_num").alias("pol_num"),
             F.least("l.pol_pk", "r.pol_pk").alias("pol_pk_a"),
             F.greatest("l.pol_pk", "r.pol_pk").alias("pol_pk_b"),
             days_between(F.col("r.start"), F.least("l.end", "r.end")).alias("days"),
         )
+        for p in pairs
+    ]
+    return (
+        picked[0].unionByName(picked[1])
         .groupBy("pol_num", "pol_pk_a", "pol_pk_b")
         .agg(F.max("days").cast("int").alias("overlap_days"))
     )
 
 
 def unattached_claim_features(features: DataFrame, terms: DataFrame) -> DataFrame:
-    """Features in force under no term row: the anti-join of the attachment rule.
-
-    Features with a NULL policy number can match nothing and skip the join.
-    """
-    spans = C.term_month_spans(terms)
-    keyed = features.where(F.col("pol_num").isNotNull()).withColumn("loss_month", month_index("loss_dt"))
-    missed = keyed.join(
-        spans,
-        (keyed["pol_num"] == spans["pol_num"])
-        & (keyed["loss_month"] == spans["loss_month"])
-        & (spans["pol_state_eff_dt"] <= keyed["loss_dt"])
-        & (keyed["loss_dt"] < spans["row_xptn_dt"]),
-        "left_anti",
-    ).select(*FEATURE_COLUMNS)
-    return missed.unionByName(features.where(F.col("pol_num").isNull()).select(*FEATURE_COLUMNS))
+    """Features in force under no term row, so they never reach Exhibit 2."""
+    return C.unattached_features(features, terms)
 
 
 def multiply_attached_features(attached: DataFrame) -> DataFrame:

@@ -197,3 +197,23 @@ def test_overlapping_terms_of_one_policy(spark, tmp_path):
     )
     got = {(r.pol_num, r.pol_pk_a, r.pol_pk_b): r.overlap_days for r in jobs.overlapping_terms(spark, src).collect()}
     assert got == {("P", 1, 2): 30, ("P", 2, 3): 153}
+
+
+def test_open_ended_expiry_attaches_without_month_expansion(spark, tmp_path):
+    src = _folder(
+        spark, tmp_path,
+        pol_vehicle=[
+            vehicle(veh_unit_pk=1, pol_pk=1, pol_num="P", pol_state_eff_dt=D(2024, 1, 1), row_xptn_dt=D(9999, 12, 31)),
+            vehicle(veh_unit_pk=2, pol_pk=2, pol_num="P", pol_state_eff_dt=D(2024, 6, 1), row_xptn_dt=D(2024, 12, 1)),
+        ],
+        t_loss_reserve=[
+            claim(pol_num="P", clm_num="A", loss_dt=D(2024, 7, 1)),
+            claim(pol_num="P", clm_num="B", loss_dt=D(2025, 3, 1)),
+            claim(pol_num="P", clm_num="C", loss_dt=D(2023, 3, 1)),
+        ],
+    )
+    got = sorted((r.clm_num, r.pol_pk) for r in jobs.claims_attached_to_terms(spark, src).collect())
+    assert got == [("A", 1), ("A", 2), ("B", 1)]
+    assert [r.clm_num for r in jobs.unattached_claim_features(spark, src).collect()] == ["C"]
+    overlaps = {(r.pol_pk_a, r.pol_pk_b): r.overlap_days for r in jobs.overlapping_terms(spark, src).collect()}
+    assert overlaps == {(1, 2): 183}
