@@ -31,10 +31,18 @@ class RefreshResult:
     snapshot: db.SnapshotReport
 
 
-def build_and_write(spark: SparkSession, sources_dir: str, marts_dir: str, settings: Settings = DEFAULT) -> dict[str, str]:
-    """Build Exhibit 1 and 2 from a source folder and write them under ``marts_dir``."""
+def build_and_write(
+    spark: SparkSession, sources_dir: str, marts_dir: str, work_dir: str, settings: Settings = DEFAULT
+) -> dict[str, str]:
+    """Build Exhibit 1 and 2 from a source folder and write them under ``marts_dir``.
+
+    The vehicle attribute table both exhibits start from is written once to
+    ``work_dir`` and read back, so it is computed once and a lost executor
+    recomputes from that table rather than from the sources.
+    """
     src = Sources(spark, sources_dir)
-    vehicles = X.vehicle_attribute_rows(src, settings)
+    vehicles_path = write_mart(X.vehicle_attribute_rows(src, settings), work_dir, "vehicle_attributes")
+    vehicles = spark.read.parquet(vehicles_path)
     e1_path = write_mart(X.exhibit_by_attributes_from(vehicles), marts_dir, X.EXHIBIT1_NAME)
     terms = spark.read.parquet(e1_path)
     e2 = X.exhibit_by_accident_quarter_from(vehicles, terms, X.claim_features(src, settings), settings)
@@ -53,7 +61,7 @@ def refresh_once(
     missing = sorted((set(db.POLICY_TABLES) | {"t_loss_reserve"}) - set(report.copied))
     if missing:
         raise RuntimeError(f"snapshot incomplete, not building: {missing} ({report.skipped})")
-    paths = build_and_write(spark, f"{run_dir}/sources", f"{run_dir}/marts", settings)
+    paths = build_and_write(spark, f"{run_dir}/sources", f"{run_dir}/marts", f"{run_dir}/work", settings)
     tests = [(r["test"], r["failures"], r["passed"]) for r in run_mart_tests(spark, paths).collect()]
     if fail_on_test and not all(p for _, _, p in tests):
         raise MartTestFailure(f"mart tests failed: {[t for t in tests if not t[2]]}")
