@@ -81,15 +81,46 @@ def term_exposure(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- recodes
 
 
+def prior_tenure(col: str = "lps_day_ct"):
+    """Band of the prior-limit text; NULL when unlisted."""
+    return lookup(col, PRIOR_TENURE_BANDS)
+
+
+def prior_bi(col: str = "pri_bi_lmt_cat"):
+    """Label of the prior BI limit category; unlisted values pass through."""
+    return lookup(col, PRIOR_BI_BANDS, F.col(col))
+
+
+def driver_experience(col: str = "max_drv_exp_grp"):
+    """Label of the driver-experience group; unlisted values pass through."""
+    return lookup(col, DRIVER_EXPERIENCE_BANDS, F.col(col))
+
+
+def home_companion(col: str = "ho_lvl_typ"):
+    """Home policy level label; anything else, NULL included, is 'H NO discount'."""
+    return lookup(col, HOME_COMPANION_BANDS, "H NO discount")
+
+
+def homeowner(col: str = "ho_lvl_typ"):
+    """'Y' for a home or condo policy level, else 'N'."""
+    c = F.col(col)
+    return F.when(c.startswith("HO") | c.startswith("CONDO"), "Y").otherwise("N")
+
+
+def single_multi_car(col: str = "drv_veh_combo"):
+    """'SINGLE' for one-vehicle driver combinations, else 'MULTI'."""
+    return F.when(F.col(col).startswith("DV1"), "SINGLE").otherwise("MULTI")
+
+
+def uim_stack(source: str | None = None):
+    """Underinsured stacking band; 'No Coverage' when the source is NULL or empty."""
+    src = F.lit(None).cast("string") if source is None else F.col(source)
+    return F.coalesce(F.nullif(src, F.lit("")), F.lit("No Coverage"))
+
+
 def recode_prior_limits(df: DataFrame) -> DataFrame:
     """``pri_tenure`` (NULL when unlisted), ``pri_bi`` and ``max_exp`` (unchanged when unlisted)."""
-    return df.withColumns(
-        {
-            "pri_tenure": lookup("lps_day_ct", PRIOR_TENURE_BANDS),
-            "pri_bi": lookup("pri_bi_lmt_cat", PRIOR_BI_BANDS, F.col("pri_bi_lmt_cat")),
-            "max_exp": lookup("max_drv_exp_grp", DRIVER_EXPERIENCE_BANDS, F.col("max_drv_exp_grp")),
-        }
-    )
+    return df.withColumns({"pri_tenure": prior_tenure(), "pri_bi": prior_bi(), "max_exp": driver_experience()})
 
 
 def recode_household(df: DataFrame, uim_stack_source: str | None = None) -> DataFrame:
@@ -98,15 +129,12 @@ def recode_household(df: DataFrame, uim_stack_source: str | None = None) -> Data
     ``uim_stack`` reads ``uim_stack_source`` when given; with no source column it is
     'No Coverage' on every row.
     """
-    ho = F.col("ho_lvl_typ")
-    combo = F.col("drv_veh_combo")
-    src = F.lit(None).cast("string") if uim_stack_source is None else F.col(uim_stack_source)
     return df.withColumns(
         {
-            "ho_companion": lookup(ho, HOME_COMPANION_BANDS, "H NO discount"),
-            "homeowner": F.when(ho.startswith("HO") | ho.startswith("CONDO"), "Y").otherwise("N"),
-            "singlemulticar": F.when(combo.startswith("DV1"), "SINGLE").otherwise("MULTI"),
-            "uim_stack": F.coalesce(F.nullif(src, F.lit("")), F.lit("No Coverage")),
+            "ho_companion": home_companion(),
+            "homeowner": homeowner(),
+            "singlemulticar": single_multi_car(),
+            "uim_stack": uim_stack(uim_stack_source),
         }
     )
 
@@ -154,6 +182,16 @@ def with_term_stats(df: DataFrame) -> DataFrame:
     return df.join(term_vehicle_stats(df), "pol_pk", "left")
 
 
+def vehicle_count(df: DataFrame) -> DataFrame:
+    """Add ``ppa_cnt``, the number of rows (not distinct vehicles) of the row's term."""
+    return df.join(term_vehicle_stats(df).select("pol_pk", "ppa_cnt"), "pol_pk", "left")
+
+
+def backfill_territory(df: DataFrame) -> DataFrame:
+    """Add ``terr``, the territory of the term's lowest ``veh_unit_pk``, even when NULL."""
+    return df.join(term_vehicle_stats(df).select("pol_pk", "terr"), "pol_pk", "left")
+
+
 def with_anchor_flag(df: DataFrame) -> DataFrame:
     """``is_expcat_anchor`` = 1 on the rows of the lowest ``pol_pk`` of the policy, else 0."""
     anchors = anchor_terms(df)
@@ -163,6 +201,9 @@ def with_anchor_flag(df: DataFrame) -> DataFrame:
     ).drop("anchor_pol_pk")
 
 
+flag_anchor_term = with_anchor_flag
+
+
 def typed_placeholders(df: DataFrame, columns, dtype: str = "string") -> DataFrame:
     """Add typed NULL columns for values that have no source."""
     return df.withColumns({c: F.lit(None).cast(dtype) for c in columns})
@@ -182,23 +223,37 @@ def vehicle_attributes(vehicle_premium: DataFrame, raw: DataFrame, with_anchor:
 # ---------------------------------------------------------------- term rollups
 
 
-def term_rollup(vehicles: DataFrame) -> DataFrame:
-    """Exhibit 1 measures per term row: the greatest of each attribute, exposure and premium.
+def term_attributes() -> list:
+    """The greatest value of each of the 25 attributes over a term row's vehicles (text in binary order)."""
+    return [F.max(a).alias(a) for a in TERM_ATTRIBUTES]
 
-    Groups by the seven term keys, so vehicles of one term with different dates
-    give several rows. ``ee_coll`` and ``ee_pd`` are NULL when the coverage never
-    carries premium on the term.
-    """
+
+def term_exposure_totals() -> list:
+    """``ee_total``, and ``ee_coll`` and ``ee_pd`` over vehicles whose coverage carries
+    annual premium (NULL when none does)."""
     ee = F.col("ee")
-    aggs = [F.max(a).alias(a) for a in TERM_ATTRIBUTES]
-    aggs += [
+    return [
         F.sum(ee).cast("decimal(38,5)").alias("ee_total"),
         F.sum(F.when(F.col("anul_prmm_coll") > 0, ee)).cast("decimal(38,5)").alias("ee_coll"),
         F.sum(F.when(F.col("anul_prmm_pd") > 0, ee)).cast("decimal(38,5)").alias("ee_pd"),
     ]
-    aggs += [F.sum(F.col(f"anul_prmm_{c}") * ee).alias(f"ep_{c}") for c in WIDE_COVERAGES]
-    aggs += [F.sum(F.col(f"olep_{c}") * ee).alias(f"olep_{c}") for c in WIDE_COVERAGES]
-    return vehicles.groupBy(*TERM_KEYS).agg(*aggs)
+
+
+def term_earned_premium(coverages=WIDE_COVERAGES) -> list:
+    """``ep_c`` = sum of annual premium x exposure and ``olep_c`` = sum of on-level premium x exposure."""
+    ee = F.col("ee")
+    return [F.sum(F.col(f"anul_prmm_{c}") * ee).alias(f"ep_{c}") for c in coverages] + [
+        F.sum(F.col(f"olep_{c}") * ee).alias(f"olep_{c}") for c in coverages
+    ]
+
+
+def term_rollup(vehicles: DataFrame) -> DataFrame:
+    """Exhibit 1 measures per term row: the greatest of each attribute, exposure and premium.
+
+    Groups by the seven term keys, so vehicles of one term with different dates
+    give several rows; all measures come from one aggregation.
+    """
+    return vehicles.groupBy(*TERM_KEYS).agg(*term_attributes(), *term_exposure_totals(), *term_earned_premium())
 
 
 # Claim columns of Exhibit 1 that are always NULL there: (name, type).

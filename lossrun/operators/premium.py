@@ -49,6 +49,11 @@ def tagged_premium_rows(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
+def sum_source_premium(df: DataFrame, amount_col: str) -> DataFrame:
+    """On-level premium of one source table per vehicle: ``ol_prmm``, a null amount as 0."""
+    return df.groupBy("veh_unit_pk").agg(F.sum(F.coalesce(F.col(amount_col).cast("double"), F.lit(0.0))).alias("ol_prmm"))
+
+
 def union_premium_sources(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """On-level premium per source tag and vehicle: one aggregate over the stacked rows.
 
