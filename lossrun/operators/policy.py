@@ -152,8 +152,19 @@ def recode_agency(df: DataFrame) -> DataFrame:
 
 
 def attach_business_source(vehicles: DataFrame, raw: DataFrame) -> DataFrame:
-    """Left-join the raw vehicle rows for ``final_bus_src``; repeated raw rows repeat the vehicle."""
-    return vehicles.join(raw.select("veh_unit_pk", "final_bus_src"), "veh_unit_pk", "left")
+    """Left-join the raw vehicle rows for ``final_bus_src``; repeated raw rows repeat the vehicle.
+
+    Written as an inner join plus the vehicles with no raw row (an anti-join on the
+    distinct raw keys). Adaptive execution can split a hot key on either side of
+    an inner join, which it cannot do for the right side of a left join, so one
+    vehicle with very many raw rows does not end up in one task.
+    """
+    raw = raw.select("veh_unit_pk", "final_bus_src")
+    matched = vehicles.join(raw, "veh_unit_pk", "inner")
+    unmatched = vehicles.join(raw.select("veh_unit_pk").distinct(), "veh_unit_pk", "left_anti").withColumn(
+        "final_bus_src", F.lit(None).cast("string")
+    )
+    return matched.unionByName(unmatched)
 
 
 # ---------------------------------------------------------------- per-term values
