@@ -151,20 +151,44 @@ def recode_agency(df: DataFrame) -> DataFrame:
     )
 
 
+def business_source_copies(raw: DataFrame) -> DataFrame:
+    """Raw vehicle rows counted per ``(veh_unit_pk, final_bus_src)`` as ``copies``.
+
+    A count with map-side combining, so a vehicle repeated very many times in the
+    raw table is reduced to one row per business source before its shuffle.
+    """
+    return raw.groupBy("veh_unit_pk", "final_bus_src").agg(F.count(F.lit(1)).alias("copies"))
+
+
+# Rows a single explode emits at most when restoring repeated raw rows.
+COPY_BLOCK = 1024
+
+
+def repeat_rows(df: DataFrame, count: str) -> DataFrame:
+    """Each row repeated ``count`` times (once when NULL), without the count column.
+
+    Two explodes, over blocks of ``COPY_BLOCK`` and then within a block, so no
+    generated array grows with the count and the rows are streamed out.
+    """
+    n = F.coalesce(F.col(count), F.lit(1)).cast("bigint")
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / COPY_BLOCK).cast("bigint"))
+    in_block = F.least(F.lit(COPY_BLOCK).cast("bigint"), n - F.col("_block") * COPY_BLOCK).cast("int")
+    return (
+        df.withColumn("_block", F.explode(blocks))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_block)))
+        .drop(count, "_block", "_copy")
+    )
+
+
 def attach_business_source(vehicles: DataFrame, raw: DataFrame) -> DataFrame:
     """Left-join the raw vehicle rows for ``final_bus_src``; repeated raw rows repeat the vehicle.
 
-    Written as an inner join plus the vehicles with no raw row (an anti-join on the
-    distinct raw keys). Adaptive execution can split a hot key on either side of
-    an inner join, which it cannot do for the right side of a left join, so one
-    vehicle with very many raw rows does not end up in one task.
+    The raw side is first counted per vehicle and business source, so the join's
+    right side has one row per distinct pair however often a raw row repeats, and
+    the vehicle side is read once. The repeats are restored after the join.
     """
-    raw = raw.select("veh_unit_pk", "final_bus_src")
-    matched = vehicles.join(raw, "veh_unit_pk", "inner")
-    unmatched = vehicles.join(raw.select("veh_unit_pk").distinct(), "veh_unit_pk", "left_anti").withColumn(
-        "final_bus_src", F.lit(None).cast("string")
-    )
-    return matched.unionByName(unmatched)
+    joined = vehicles.join(business_source_copies(raw.select("veh_unit_pk", "final_bus_src")), "veh_unit_pk", "left")
+    return repeat_rows(joined, "copies")
 
 
 # ---------------------------------------------------------------- per-term values

@@ -92,3 +92,27 @@ def test_term_values_without_windows(spark):
 def test_annualize(spark, term, expected):
     df = spark.createDataFrame([(term, 100.0)], "pol_term int, ft_prmm_bi double")
     assert M.annualize_premium(df, ["bi"]).first().anul_prmm_bi == expected
+
+
+@pytest.mark.parametrize("count", [None, 1, 2, P.COPY_BLOCK - 1, P.COPY_BLOCK, P.COPY_BLOCK + 1, 2500])
+def test_repeat_rows_exact_at_block_edges(spark, count):
+    df = spark.createDataFrame([(7, "x", count)], "k bigint, v string, n bigint")
+    got = P.repeat_rows(df, "n")
+    assert got.columns == ["k", "v"]
+    assert got.count() == (1 if count is None else count)
+
+
+def test_business_source_keeps_every_raw_copy(spark):
+    vehicles = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (None, "D")], "veh_unit_pk bigint, agcy_name string")
+    # Vehicle 1 is a hot key: 3000 identical raw rows and one with another source.
+    raw_rows = [(1, "eSales")] * 3000 + [(1, None), (2, "Agent"), (2, "Agent"), (None, "Agent"), (9, "Agent")]
+    raw = spark.createDataFrame(raw_rows, "veh_unit_pk bigint, final_bus_src string")
+    got = P.attach_business_source(vehicles, raw).groupBy("veh_unit_pk", "agcy_name", "final_bus_src").count()
+    counts = {(r.veh_unit_pk, r.agcy_name, r.final_bus_src): r["count"] for r in got.collect()}
+    assert counts == {
+        (1, "A", "eSales"): 3000,
+        (1, "A", None): 1,
+        (2, "B", "Agent"): 2,
+        (3, "C", None): 1,
+        (None, "D", None): 1,
+    }
