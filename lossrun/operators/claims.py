@@ -121,6 +121,23 @@ def term_month_spans(terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -
     )
 
 
+# Month key of a term row spanning more than the month limit: such a row meets
+# every feature of its policy. No date has this month index.
+ANY_MONTH = -(2**31)
+
+
+def term_month_keys(terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
+    """``term_month_spans`` and ``long_term_rows`` in one pass over the terms: each
+    row once per month of its span, or once with ``ANY_MONTH`` when the span is
+    longer than ``max_span_months``."""
+    months = F.when(_span_months() > max_span_months, F.array(F.lit(ANY_MONTH))).otherwise(
+        F.sequence(month_index("pol_state_eff_dt"), month_index(F.date_sub(F.col("row_xptn_dt"), 1)))
+    )
+    return _valid_terms(terms).select(
+        "pol_num", "pol_pk", "pol_state_eff_dt", "row_xptn_dt", F.explode(months).alias("loss_month")
+    )
+
+
 def long_term_rows(terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
     """Term rows spanning more than ``max_span_months`` months, joined on the policy alone."""
     return _valid_terms(terms).where(_span_months() > max_span_months).select(
@@ -150,18 +167,16 @@ def attach_claims_to_terms(features: DataFrame, terms: DataFrame, max_span_month
     In force means ``pol_state_eff_dt <= loss_dt < row_xptn_dt`` (the uncapped
     expiry). A feature in overlapping rows appears once per row; one in none is
     dropped. Adds ``pol_pk`` and ``yyyyqt``, the accident quarter of ``acc_mo``.
+
+    One join on policy and month: each feature is keyed by its loss month and by
+    ``ANY_MONTH``, so the features and the terms are each computed once.
     """
     keyed = keyed_features(features)
-    spans = term_month_spans(terms, max_span_months)
-    longs = long_term_rows(terms, max_span_months)
-    out = [F.col(c) for c in FEATURE_COLUMNS]
-    by_month = keyed.join(spans, _in_force(keyed, spans, ("pol_num", "loss_month")), "inner").select(
-        *[keyed[c] for c in FEATURE_COLUMNS], spans["pol_pk"]
-    )
-    by_policy = keyed.join(longs, _in_force(keyed, longs, ("pol_num",)), "inner").select(
-        *[keyed[c] for c in FEATURE_COLUMNS], longs["pol_pk"]
-    )
-    return by_month.unionByName(by_policy).select(*out, "pol_pk", accident_quarter("acc_mo").alias("yyyyqt"))
+    keyed = keyed.withColumn("month_key", F.explode(F.array(F.col("loss_month"), F.lit(ANY_MONTH))))
+    keys = term_month_keys(terms, max_span_months)
+    cond = _in_force(keyed, keys, ("pol_num",)) & (keyed["month_key"] == keys["loss_month"])
+    attached = keyed.join(keys, cond, "inner").select(*[keyed[c] for c in FEATURE_COLUMNS], keys["pol_pk"])
+    return attached.select(*FEATURE_COLUMNS, "pol_pk", accident_quarter("acc_mo").alias("yyyyqt"))
 
 
 def unattached_features(features: DataFrame, terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:

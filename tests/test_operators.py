@@ -116,3 +116,40 @@ def test_business_source_keeps_every_raw_copy(spark):
         (3, "C", None): 1,
         (None, "D", None): 1,
     }
+
+
+@pytest.mark.parametrize("max_span_months", [0, 2, 36])
+def test_attach_claims_matches_brute_force_range_join(spark, max_span_months):
+    from lossrun.operators import claims as C
+
+    D = dt.date
+    terms = spark.createDataFrame(
+        [
+            ("P", 1, D(2022, 1, 15), D(2022, 7, 15)),
+            ("P", 2, D(2022, 6, 1), D(9999, 12, 31)),
+            ("P", 3, D(2022, 3, 1), D(2022, 3, 1)),
+            ("Q", 4, D(2021, 12, 31), D(2022, 1, 1)),
+            ("Q", 5, D(2021, 1, 1), D(2021, 2, 1)),
+            (None, 6, D(2021, 1, 1), D(2030, 1, 1)),
+        ],
+        "pol_num string, pol_pk bigint, pol_state_eff_dt date, row_xptn_dt date",
+    )
+    losses = [D(2022, 1, 14), D(2022, 1, 15), D(2022, 7, 14), D(2022, 7, 15), D(2023, 5, 5), D(2021, 12, 31),
+              D(2022, 1, 1), D(2021, 1, 31), D(2022, 3, 1), None]
+    rows = [(p, f"C{i}", 202201, d, "BI", 1, 0, 1.0, 1.0, 1, 0) for p in ("P", "Q", None) for i, d in enumerate(losses)]
+    features = spark.createDataFrame(
+        rows,
+        "pol_num string, clm_num string, acc_mo int, loss_dt date, cvg string, feature_cnt bigint, "
+        "close_cnt bigint, inc_loss double, paid_loss double, rpt_cnt int, cwop_cnt int",
+    )
+    got = sorted(
+        (r.pol_num, r.clm_num, r.pol_pk) for r in C.attach_claims_to_terms(features, terms, max_span_months).collect()
+    )
+    cond = (
+        (features["pol_num"] == terms["pol_num"])
+        & (terms["pol_state_eff_dt"] <= features["loss_dt"])
+        & (features["loss_dt"] < terms["row_xptn_dt"])
+    )
+    want = sorted((r[0], r[1], r[2]) for r in features.join(terms, cond).select(features["pol_num"], "clm_num", "pol_pk").collect())
+    assert got == want
+    assert len(want) > 0
