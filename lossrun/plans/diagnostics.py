@@ -79,39 +79,31 @@ def overlapping_terms(exhibit1: DataFrame, max_span_months: int = C.MAX_SPAN_MON
     Of two overlapping rows, the one starting later starts inside the other. So
     each row is matched, by policy and month, only against rows starting within
     one of its own months: no policy's rows are paired all against all. Rows
-    spanning more than ``max_span_months`` months are matched on the policy alone.
+    spanning more than ``max_span_months`` months take the policy-wide month key,
+    which every row also carries beside its start month, so one join covers both.
     """
     rows = exhibit1.where(
         F.col("pol_num").isNotNull() & (F.col("pol_state_eff_dt") < F.col("row_xptn_dt"))
     ).select("pol_num", "pol_pk", F.col("pol_state_eff_dt").alias("start"), F.col("row_xptn_dt").alias("end"))
     first, last = month_index("start"), month_index(F.date_sub(F.col("end"), 1))
-    short = rows.where(last - first < max_span_months)
-    spans = short.select("*", F.explode(F.sequence(first, last)).alias("month")).alias("l")
-    longs = rows.where(last - first >= max_span_months).alias("l")
-    starts = rows.withColumn("month", first).alias("r")
-
-    def inside(extra):
-        return (
-            (F.col("l.pol_num") == F.col("r.pol_num"))
-            & (F.col("l.pol_pk") != F.col("r.pol_pk"))
-            & (F.col("l.start") <= F.col("r.start"))
-            & (F.col("r.start") < F.col("l.end"))
-            & extra
-        )
-
-    pairs = [spans.join(starts, inside(F.col("l.month") == F.col("r.month"))), longs.join(starts, inside(F.lit(True)))]
-    picked = [
-        p.select(
-            F.col("l.pol_num").alias("pol_num"),
-            F.least("l.pol_pk", "r.pol_pk").alias("pol_pk_a"),
-            F.greatest("l.pol_pk", "r.pol_pk").alias("pol_pk_b"),
-            days_between(F.col("r.start"), F.least("l.end", "r.end")).alias("days"),
-        )
-        for p in pairs
-    ]
+    months = F.when(last - first < max_span_months, F.sequence(first, last)).otherwise(F.array(F.lit(C.ANY_MONTH)))
+    spans = rows.select("*", F.explode(months).alias("month")).alias("l")
+    starts = rows.withColumn("month", F.explode(F.array(first, F.lit(C.ANY_MONTH)))).alias("r")
+    inside = (
+        (F.col("l.pol_num") == F.col("r.pol_num"))
+        & (F.col("l.month") == F.col("r.month"))
+        & (F.col("l.pol_pk") != F.col("r.pol_pk"))
+        & (F.col("l.start") <= F.col("r.start"))
+        & (F.col("r.start") < F.col("l.end"))
+    )
+    picked = spans.join(starts, inside).select(
+        F.col("l.pol_num").alias("pol_num"),
+        F.least("l.pol_pk", "r.pol_pk").alias("pol_pk_a"),
+        F.greatest("l.pol_pk", "r.pol_pk").alias("pol_pk_b"),
+        days_between(F.col("r.start"), F.least("l.end", "r.end")).alias("days"),
+    )
     return (
-        picked[0].unionByName(picked[1])
-        .groupBy("pol_num", "pol_pk_a", "pol_pk_b")
+        picked.groupBy("pol_num", "pol_pk_a", "pol_pk_b")
         .agg(F.max("days").cast("int").alias("overlap_days"))
     )
 

@@ -153,3 +153,36 @@ def test_attach_claims_matches_brute_force_range_join(spark, max_span_months):
     want = sorted((r[0], r[1], r[2]) for r in features.join(terms, cond).select(features["pol_num"], "clm_num", "pol_pk").collect())
     assert got == want
     assert len(want) > 0
+
+
+@pytest.mark.parametrize("max_span_months", [0, 2, 36])
+def test_overlapping_terms_matches_brute_force_pairs(spark, max_span_months):
+    from lossrun.plans import diagnostics
+
+    D = dt.date
+    rows = spark.createDataFrame(
+        [
+            ("P", 1, D(2022, 1, 15), D(2022, 7, 15)),
+            ("P", 2, D(2022, 6, 1), D(9999, 12, 31)),
+            ("P", 3, D(2022, 3, 1), D(2022, 3, 1)),
+            ("P", 4, D(2021, 1, 1), D(2022, 1, 16)),
+            ("P", 1, D(2022, 7, 1), D(2023, 1, 1)),
+            ("Q", 5, D(2021, 12, 31), D(2022, 1, 1)),
+            ("Q", 6, D(2021, 12, 31), D(2022, 3, 1)),
+            (None, 7, D(2021, 1, 1), D(2030, 1, 1)),
+            (None, 8, D(2021, 1, 1), D(2030, 1, 1)),
+        ],
+        "pol_num string, pol_pk bigint, pol_state_eff_dt date, row_xptn_dt date",
+    )
+    got = {(r.pol_num, r.pol_pk_a, r.pol_pk_b): r.overlap_days for r in diagnostics.overlapping_terms(rows, max_span_months).collect()}
+    want = {}
+    data = [r for r in rows.collect() if r.pol_num is not None and r.pol_state_eff_dt < r.row_xptn_dt]
+    for a in data:
+        for b in data:
+            if a.pol_num == b.pol_num and a.pol_pk < b.pol_pk:
+                days = (min(a.row_xptn_dt, b.row_xptn_dt) - max(a.pol_state_eff_dt, b.pol_state_eff_dt)).days
+                if days > 0:
+                    key = (a.pol_num, a.pol_pk, b.pol_pk)
+                    want[key] = max(want.get(key, 0), days)
+    assert got == want
+    assert len(want) > 0
