@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, Settings
 from lossrun.functions import accident_quarter, first_match, month_index
+from lossrun.operators.policy import repeat_rows
 
 SCOPED_CLAIM_COLUMNS = (
     "pol_num", "clm_num", "acc_mo", "loss_dt", "rsv_stat", "loss_paid", "reserve_change", "recovery",
@@ -101,35 +102,20 @@ def _span_months():
     return month_index(F.date_sub(F.col("row_xptn_dt"), 1)) - month_index("pol_state_eff_dt") + 1
 
 
-def term_month_spans(terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
-    """Each term row with a span of at most ``max_span_months`` months, once per calendar
-    month its span [pol_state_eff_dt, row_xptn_dt) touches.
-
-    The month is the equi-key of the range join below. It splits a policy with
-    many claims over many tasks, and a feature meets only the terms in force in its
-    loss month.
-    """
-    first = month_index("pol_state_eff_dt")
-    last = month_index(F.date_sub(F.col("row_xptn_dt"), 1))
-    return (
-        _valid_terms(terms)
-        .where(_span_months() <= max_span_months)
-        .select(
-            "pol_num", "pol_pk", "pol_state_eff_dt", "row_xptn_dt",
-            F.explode(F.sequence(first, last)).alias("loss_month"),
-        )
-    )
-
-
 # Month key of a term row spanning more than the month limit: such a row meets
 # every feature of its policy. No date has this month index.
 ANY_MONTH = -(2**31)
 
 
 def term_month_keys(terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
-    """``term_month_spans`` and ``long_term_rows`` in one pass over the terms: each
-    row once per month of its span, or once with ``ANY_MONTH`` when the span is
-    longer than ``max_span_months``."""
+    """Each valid term row once per calendar month its span [pol_state_eff_dt,
+    row_xptn_dt) touches, or once with ``ANY_MONTH`` when the span is longer than
+    ``max_span_months``.
+
+    The month is the equi-key of the range join to claim features. It splits a
+    policy with many claims over many tasks, and a feature meets only the terms in
+    force in its loss month or spanning more than the limit.
+    """
     months = F.when(_span_months() > max_span_months, F.array(F.lit(ANY_MONTH))).otherwise(
         F.sequence(month_index("pol_state_eff_dt"), month_index(F.date_sub(F.col("row_xptn_dt"), 1)))
     )
@@ -138,13 +124,6 @@ def term_month_keys(terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) ->
     )
 
 
-def long_term_rows(terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
-    """Term rows spanning more than ``max_span_months`` months, joined on the policy alone."""
-    return _valid_terms(terms).where(_span_months() > max_span_months).select(
-        "pol_num", "pol_pk", "pol_state_eff_dt", "row_xptn_dt"
-    )
-
-
 def _valid_terms(terms: DataFrame) -> DataFrame:
     return terms.where(F.col("pol_num").isNotNull() & (F.col("pol_state_eff_dt") < F.col("row_xptn_dt")))
 
@@ -182,14 +161,25 @@ def attach_claims_to_terms(features: DataFrame, terms: DataFrame, max_span_month
 def unattached_features(features: DataFrame, terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
     """Features in force under no term row: the anti-join of ``attach_claims_to_terms``.
 
+    Each feature is keyed by its loss month and by ``ANY_MONTH`` as in the
+    attachment, and anti-joined once with the term keys; a feature is unattached
+    when both of its keyed rows are left. Counting the two kinds per feature keeps
+    repeated features as often as they occur, and the terms are computed once.
     Features with a NULL policy number can match nothing and skip the join.
     """
     keyed = keyed_features(features)
-    spans = term_month_spans(terms, max_span_months)
-    longs = long_term_rows(terms, max_span_months)
-    missed = keyed.join(spans, _in_force(keyed, spans, ("pol_num", "loss_month")), "left_anti")
-    missed = missed.join(longs, _in_force(missed, longs, ("pol_num",)), "left_anti").select(*FEATURE_COLUMNS)
-    return missed.unionByName(features.where(F.col("pol_num").isNull()).select(*FEATURE_COLUMNS))
+    keyed = keyed.withColumn("month_key", F.explode(F.array(F.col("loss_month"), F.lit(ANY_MONTH))))
+    keys = term_month_keys(terms, max_span_months)
+    cond = _in_force(keyed, keys, ("pol_num",)) & (keyed["month_key"] == keys["loss_month"])
+    missed = keyed.join(keys, cond, "left_anti")
+    any_month = F.col("month_key").eqNullSafe(F.lit(ANY_MONTH))
+    both = (
+        missed.groupBy(*FEATURE_COLUMNS)
+        .agg(F.count_if(any_month).alias("_any"), F.count_if(~any_month).alias("_own"))
+        .where((F.col("_any") > 0) & (F.col("_own") > 0))
+        .select(*FEATURE_COLUMNS, F.least("_any", "_own").alias("_times"))
+    )
+    return repeat_rows(both, "_times").unionByName(features.where(F.col("pol_num").isNull()).select(*FEATURE_COLUMNS))
 
 
 def quarter_claims(attached: DataFrame) -> DataFrame:

@@ -186,3 +186,35 @@ def test_overlapping_terms_matches_brute_force_pairs(spark, max_span_months):
                     want[key] = max(want.get(key, 0), days)
     assert got == want
     assert len(want) > 0
+
+
+@pytest.mark.parametrize("max_span_months", [0, 2, 36])
+def test_unattached_features_match_brute_force(spark, max_span_months):
+    from collections import Counter
+
+    from lossrun.operators import claims as C
+
+    D = dt.date
+    term_rows = [
+        ("P", 1, D(2022, 1, 15), D(2022, 7, 15)),
+        ("P", 2, D(2023, 6, 1), D(9999, 12, 31)),
+        ("Q", 4, D(2021, 12, 31), D(2022, 1, 1)),
+        (None, 6, D(2021, 1, 1), D(2030, 1, 1)),
+    ]
+    terms = spark.createDataFrame(term_rows, "pol_num string, pol_pk bigint, pol_state_eff_dt date, row_xptn_dt date")
+    losses = [D(2022, 1, 14), D(2022, 1, 15), D(2022, 7, 15), D(2023, 5, 5), D(2024, 5, 5), D(2021, 12, 31), None]
+    rows = [(p, f"C{i}", 202201, d, "BI", 1, 0, 1.0, 1.0, 1, 0) for p in ("P", "Q", None) for i, d in enumerate(losses)]
+    rows += [("P", "C3", 202201, D(2023, 5, 5), "BI", 1, 0, 1.0, 1.0, 1, 0)]  # a repeated feature row
+    features = spark.createDataFrame(
+        rows,
+        "pol_num string, clm_num string, acc_mo int, loss_dt date, cvg string, feature_cnt bigint, "
+        "close_cnt bigint, inc_loss double, paid_loss double, rpt_cnt int, cwop_cnt int",
+    )
+
+    def attached(r):
+        return r[3] is not None and any(t[0] == r[0] and t[2] <= r[3] < t[3] for t in term_rows if t[0] is not None)
+
+    want = Counter((r[0], r[1], r[3]) for r in rows if not attached(r))
+    got = Counter((r.pol_num, r.clm_num, r.loss_dt) for r in C.unattached_features(features, terms, max_span_months).collect())
+    assert got == want
+    assert want[("P", "C3", D(2023, 5, 5))] == 2
