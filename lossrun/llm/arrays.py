@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 """Text handled at once, which bounds a worker's memory; a longer document is a slice of its own."""
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
@@ -45,24 +45,16 @@ def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 _BYTE_IDS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def run_ids(ids: np.ndarray, length: int) -> np.ndarray:
-    """Identifier of every run of ``length`` consecutive ids, by its start.
+def run_ids(ids: np.ndarray, at: np.ndarray, count: int, step: int = 1) -> np.ndarray:
+    """Identifier of the run of ``count`` units, ``step`` apart, that begins at each position.
 
-    Runs double in length: the identifier of a run is made from the one at its start
-    and the one at a later offset, and each result serves the next doubling.
+    A run's identifier is refined from the one of its first half and the one found at
+    the later offset where its second half begins, down to single units.
     """
-    if len(ids) < length:
-        return ids[:0]
-    out, done, size = None, 0, 1
-    while True:
-        if length & size:
-            n = len(ids)
-            out = ids if out is None else joined(out[: n - done], ids[done:])
-            done += size
-            if done == length:
-                return out
-        ids = joined(ids[:-size], ids[size:])
-        size *= 2
+    if count == 1:
+        return ids[at]
+    half = count // 2
+    return joined(run_ids(ids, at, half, step), run_ids(ids, at + half * step, count - half, step))
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -84,8 +76,10 @@ class Texts:
     offsets: np.ndarray
     rows: pa.RecordBatch
 
-    def byte_ids(self) -> np.ndarray:
-        return _BYTE_IDS[self.data]
+    def eights(self) -> np.ndarray:
+        """The eight bytes from each position on as one integer, where a slice has so many."""
+        size = max(0, len(self.data) - 7)
+        return np.ndarray(size, np.uint64, np.ascontiguousarray(self.data), strides=(1,)) if size else np.empty(0, np.uint64)
 
 
 def text_slices(batch: pa.RecordBatch, text: int = 1, key: int = 0) -> Iterator[Texts]:
@@ -161,43 +155,39 @@ def split_words(texts: Texts, lower: bool = False) -> Words:
 
 @dataclass
 class Anchored:
-    """Blocks of consecutive windows that share an anchor.
-
-    Every window of ``length`` units belongs to one block; equal windows always lie at
-    the same place of blocks with an equal ``anchor``.
-    """
+    """Blocks of consecutive windows that share an anchor: first window, number of windows, and the anchor's place."""
 
-    row: np.ndarray
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
-    block: np.ndarray
 
 
-def anchored_blocks(ids: np.ndarray, first: np.ndarray, length: int, gram: int) -> Anchored:
-    """Group all windows of ``length`` units by their anchor, the ``gram`` with the least identifier in them.
+def anchored_blocks(ids: np.ndarray, first: np.ndarray, length: int, choices: int) -> Anchored:
+    """Group all windows of ``length`` units by their anchor, the least of the first ``choices`` ids in them.
 
     ``first`` holds the number of the first unit of each document and the total. No
-    window crosses a document's end. ``block`` identifies the whole text of a block.
-    Ties go to the leftmost, which depends on the window's content alone.
+    window crosses a document's end. Ties go to the leftmost, so equal windows have
+    their anchor at the same place.
     """
-    none = np.empty(0, np.int64)
-    if len(ids) < length:
-        return Anchored(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
-    grams, whole = run_ids(ids, gram), run_ids(ids, length)
-    order = (mixed(grams) & _HIGH) | np.arange(len(grams), dtype=np.uint64)
-    anchor = (sliding_min(order, length - gram + 1) & _LOW).astype(np.int64)
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(anchor)]
-    inside = np.arange(len(anchor)) + length <= first[1:][row]
+    order = ids * np.uint64(0x9E3779B97F4A7C15)
+    order &= _HIGH
+    order |= np.arange(len(ids), dtype=np.uint64)
+    if len(order) < choices:
+        return Anchored(*[np.empty(0, np.int64)] * 3)
+    anchor = (sliding_min(order, choices) & _LOW).astype(np.int64)
+    inside = np.zeros(first[-1] + 1, bool)
+    long = np.diff(first) >= length
+    edge = np.zeros(first[-1] + 1, np.int8)
+    edge[first[:-1][long]] += 1
+    edge[(first[1:] - length + 1)[long]] -= 1
+    inside = np.cumsum(edge, dtype=np.int8)[: len(anchor)] > 0
     new = inside.copy()
-    new[1:] &= (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | ~inside[:-1]
+    new[1:] &= (anchor[1:] != anchor[:-1]) | ~inside[:-1]
+    new[first[:-1][long]] = True
     start = np.flatnonzero(new)
     done = inside.copy()
     done[:-1] &= new[1:] | ~inside[1:]
-    last = np.flatnonzero(done)
-    count = last - start + 1
-    block = joined(joined(whole[start], whole[last]), count.astype(np.uint64))
-    return Anchored(row[start], start - first[row[start]], count, grams[anchor[start]], block)
+    return Anchored(start, np.flatnonzero(done) - start + 1, anchor[start])
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

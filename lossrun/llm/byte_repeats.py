@@ -1,11 +1,11 @@
 """Suffix-array de-duplication of byte strings by bucket-pointer refinement.
 
-Suffixes are first bucketed by the byte string they begin with. Buckets are then refined
+Suffixes are first bucketed by the eight bytes they begin with. Buckets are then refined
 by the bucket identifiers found at later offsets: the identifier of a string twice as long
-comes from two existing ones, and each refined identifier serves the next round
+comes from two shorter ones, and each refined identifier serves the next round
 (``arrays.run_ids``). Only one suffix in about fifty, the anchors, takes part in the
-sort; a bucket with one member is final and leaves it. What is left at the end are
-strings of the wanted length that occur more than once.
+sort; a bucket with one member is final and leaves it, the others are refined again until
+each holds one string of the wanted length.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from lossrun.llm.repeats import SPAN, Unit, flat_spans, repeated_windows
 
 
 def _bytes(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
-    return texts.byte_ids(), texts.offsets
+    return texts.eights(), texts.offsets
 
 
 def _cut(length: int):
@@ -54,10 +54,10 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` (binary) for every document.
     Matches never cross documents and are judged on the input. Both copies go, also within one
     document. A null or empty text has 0 bytes and keeps an empty value; other columns
-    are ignored. ``doc_id`` must be unique.
+    are ignored. ``doc_id`` must be unique and ``length`` a multiple of 8.
     """
     texts = documents.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
-    spans = repeated_windows(texts, Unit(_bytes, length, length // 2), earlier_only=False)
+    spans = repeated_windows(texts, Unit(_bytes, length, 8, (8, 1)), earlier_only=False)
     return texts.join(spans, "id", "left").select("id", "text", F.col("spans").cast(SPAN)).mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

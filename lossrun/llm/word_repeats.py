@@ -25,10 +25,9 @@ def _words(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _repeats_within(ids: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
     """Starts of windows that an earlier place of the same document holds too."""
-    whole = arrays.run_ids(ids, length)
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(whole)]
-    at = np.flatnonzero(np.arange(len(whole)) + length <= first[1:][row])
-    key = arrays.joined(whole[at], row[at].astype(np.uint64))
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = np.flatnonzero(np.arange(len(row)) + length <= first[1:][row])
+    key = arrays.joined(arrays.run_ids(ids, at, length), row[at].astype(np.uint64))
     order = np.argsort(key, kind="stable")
     again = np.flatnonzero(key[order][1:] == key[order][:-1]) + 1
     return at[order[again]]
@@ -76,7 +75,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 20) -> DataFram
     be unique.
     """
     texts = documents.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
-    spans = repeated_windows(texts, Unit(_words, length, length // 2), earlier_only=True)
+    spans = repeated_windows(texts, Unit(_words, length, 1, (1,)), earlier_only=True)
     return texts.join(spans, "id", "left").select("id", "text", F.col("spans").cast(SPAN)).mapInArrow(
         _factor(length), "doc_id long, n_words long, n_removed long, n_factors long, kept binary"
     )
