@@ -47,14 +47,22 @@ class Unit:
         """Identifier of the window that begins at each position."""
         return arrays.run_ids(ids, at, self.length // self.step, self.step)
 
-    def half(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Identifier of the half window that begins at each anchor."""
-        return arrays.run_ids(ids, at, self.length // self.step // 2, self.step)
+    def core(self, ids: np.ndarray, anchor: np.ndarray, lead: np.ndarray, size: int) -> np.ndarray:
+        """Identifier of the text that all windows of a block share.
+
+        A first block's windows begin up to half a window before its anchor; those of a
+        smaller block begin ``size`` places at most apart, counted from the anchor.
+        """
+        if not size:
+            return arrays.run_ids(ids, anchor, self.length // self.step // 2, self.step)
+        part = lead // size
+        shared = arrays.run_ids(ids, anchor - part * size, (self.length - size + 1) // self.step, self.step)
+        return arrays.joined(shared, part.astype(np.uint64))
 
 
 def _rows(unit: Unit, ids, keys, row, begin, start, windows, lead, done, size) -> pa.RecordBatch:
-    """Blocks as rows: the identifier of the anchor and the part around it, and that of the block's whole text."""
-    anchor = arrays.joined(unit.half(ids, begin + start + lead), (lead // size if size else np.zeros_like(lead)).astype(np.uint64))
+    """Blocks as rows: identifiers of the text its windows share and of its whole text, and where it lies."""
+    anchor = unit.core(ids, begin + start + lead, lead, size)
     ends = arrays.joined(unit.named(ids, begin + start), unit.named(ids, begin + start + windows - 1))
     block = arrays.joined(ends, (windows * 65536 + lead).astype(np.uint64))
     signed = lambda x: pa.array(x.view(np.int64))
