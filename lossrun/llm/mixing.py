@@ -35,7 +35,7 @@ def domain_model(documents: DataFrame, labels: DataFrame, rows: int = 20000, voc
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s\p{Punct}\d]+"),
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=5.0, binary=True),
-        LogisticRegression(labelCol="domain", probabilityCol="probability", maxIter=40, regParam=0.002, elasticNetParam=1.0),
+        LogisticRegression(labelCol="domain", probabilityCol="probability", maxIter=40, regParam=0.0005, elasticNetParam=1.0),
     ]).fit(sample)
 
 
