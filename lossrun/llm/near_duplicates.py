@@ -52,8 +52,8 @@ def _shingles(texts: arrays.Texts, length: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def sketch(ids: np.ndarray) -> bytes:
-    """Parities of the shingle counts in at least two cells per shingle."""
-    cells = 1 << max(8, int(2 * len(ids) - 1).bit_length())
+    """Parities of the shingle counts in at least one cell per shingle."""
+    cells = 1 << max(8, int(len(ids) - 1).bit_length())
     odd = np.bincount((ids >> np.uint64(7)).astype(np.int64) & (cells - 1), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -196,10 +196,11 @@ def near_duplicate_groups(documents: DataFrame, length: int = 5, percent: int =
     nodes = described.join(named.select("id"), "id", "left_semi")
 
     # regions of two nodes or more; of regions with the same members one is enough
-    keyed = scratch.write(nodes.select("id", F.explode("keys").alias("region")))
-    regions = keyed.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members")).where("size > 1")
+    keyed = scratch.write(nodes.select("id", F.col("n").cast("int").alias("n"), F.explode("keys").alias("region")))
+    regions = keyed.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
+    regions = regions.where(f"size > 1 and (size > 2 or 100 * least >= {percent} * most)")  # a lone pair of too different sizes has no link
     regions = regions.groupBy("members", "size").agg(F.min("region").alias("region")).select("region", "size")
-    placed = scratch.write(keyed.join(regions, "region"))
+    placed = scratch.write(keyed.drop("n").join(regions, "region"))
     scratch.drop(keyed)
 
     # a node of a large region goes to every pair of cells that has its own
@@ -207,12 +208,13 @@ def near_duplicate_groups(documents: DataFrame, length: int = 5, percent: int =
     members = placed.join(nodes.select("id", "n", "sketch"), "id").withColumn("cell", F.expr(f"cast(pmod(xxhash64(id), {cells}) as int)"))
     members = members.withColumn("other", F.explode(F.expr(f"sequence(0, {cells} - 1)")))
     members = scratch.write(members.select(
-        "region", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "id", "n", "cell", "sketch"
+        "region", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "id", "n", "cell", "sketch", "size"
     ))
     links, groups = None, None
     for stars in (True, False):
+        # the first pass has settled regions of two
         rows = members.withColumn("group", F.col("id")) if groups is None else (
-            members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+            members.where("size > 2").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
         )
         sorted_rows = rows.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high")
         pairs = scratch.write(sorted_rows.mapInArrow(_candidates(percent, stars), "a long, b long").distinct())
