@@ -40,9 +40,8 @@ class Settings:
 
     valuation_date: dt.date = dt.date(2025, 7, 1)
     start_yyyyqt: int = 201901
-    # Calendar of accident quarters, first and last year inclusive.
+    # First year of the calendar of accident quarters; the last is that of the valuation date.
     calendar_first_year: int = 2017
-    calendar_last_year: int = 2025
     # Vehicle-term scope: still in force on this date, with one of these statuses.
     policy_cutoff: dt.date = dt.date(2019, 1, 1)
     policy_statuses: tuple[str, ...] = ("ACTIVE", "EXPIRED")
@@ -84,6 +83,11 @@ class Settings:
         """First accident month (yyyymm) in scope: January of the start year."""
         return self.start_yyyyqt // 100 * 100 + 1
 
+    @property
+    def calendar_last_year(self) -> int:
+        return self.valuation_date.year
+
+
 
 DEFAULT = Settings()
 

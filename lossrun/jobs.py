@@ -410,7 +410,7 @@ def monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _reserve_files(source_dir: str) -> str:
-    return f"{source_dir.rstrip('/')}/t_loss_reserve*.parquet"
+    return f"{source_dir.rstrip('/')}/t_loss_reserve.parque[t]"  # a streamed file needs a pattern; this one has a single match
 
 
 def reserve_stream_claim_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -119,18 +119,23 @@ def _code_sets(settings: Settings) -> dict[str, Column]:
     }
 
 
+def _exact(amount: str) -> F.Column:
+    """An amount as a decimal, a null as 0, so that its sum doesn't depend on the order of rows."""
+    return F.coalesce(F.col(amount).cast("decimal(20,4)"), F.lit(0).cast("decimal(20,4)"))
+
+
 def full_term_premium(cvg: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Full-term written premium per vehicle from lines flagged exactly 'Y'.
 
     One row per vehicle that has such a line; each ``ft_prmm_*`` sums the amount
     (a null as 0) over its codes, 0 when none qualifies.
     """
-    amount = F.coalesce(F.col("full_term_prmm_total"), F.lit(0.0))
+    amount = _exact("full_term_prmm_total")
     sets = _code_sets(settings)
     return (
         cvg.where(F.col("cntrbt_to_prmm_flg") == "Y")
         .groupBy("veh_unit_pk")
-        .agg(*[F.sum(F.when(sets[c], amount).otherwise(0.0)).alias(f"ft_prmm_{c}") for c in FT_COVERAGES])
+        .agg(*[F.sum(F.when(sets[c], amount).otherwise(0)).cast("double").alias(f"ft_prmm_{c}") for c in FT_COVERAGES])
     )
 
 
@@ -148,11 +153,11 @@ def coverage_summary(cvg: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     zeros here where ``full_term_premium`` has no row; after the zero-filling left
     join of ``attach_vehicle_premium`` the two are the same.
     """
-    amount = F.coalesce(F.col("full_term_prmm_total"), F.lit(0.0))
+    amount = _exact("full_term_prmm_total")
     flagged = F.col("cntrbt_to_prmm_flg") == "Y"
     sets = _code_sets(settings)
     return cvg.groupBy("veh_unit_pk").agg(
-        *[F.sum(F.when(flagged & sets[c], amount).otherwise(0.0)).alias(f"ft_prmm_{c}") for c in FT_COVERAGES],
+        *[F.sum(F.when(flagged & sets[c], amount).otherwise(0)).cast("double").alias(f"ft_prmm_{c}") for c in FT_COVERAGES],
         F.max(F.when(F.col("cvg_cd") == "BI", F.col("lmt_1_desc"))).alias("bi"),
     )
 

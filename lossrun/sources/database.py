@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossrun.config import DEFAULT, Settings
 from lossrun.schemas import SOURCES
 
 _TABLE_REF = re.compile(r"\{table:([A-Za-z0-9_.]+)\}")
@@ -27,20 +28,21 @@ _TABLE_REF = re.compile(r"\{table:([A-Za-z0-9_.]+)\}")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """One table to copy: a table name or a query, with optional JDBC read partitioning."""
+    """One table to copy, with optional JDBC read partitioning.
+
+    ``source`` is a table name, or with ``query`` a statement that the source runs.
+    """
 
     source: str
     partition_column: str | None = None
     num_partitions: int = 1
     lower_bound: int | None = None
     upper_bound: int | None = None
+    query: bool = False
 
     def resolved(self, prefix: str) -> str:
         return self.source.replace("{prefix}", prefix).strip()
 
-    def is_query(self, prefix: str) -> bool:
-        return self.resolved(prefix).lower().startswith("select")
-
 
 @dataclass(frozen=True)
 class Group:
@@ -79,10 +81,10 @@ def read_spec(spark: SparkSession, connection: str, spec: TableSpec, prefix: str
     text = spec.resolved(prefix)
     text = _TABLE_REF.sub(lambda m: _table_ref(connection, m.group(1)), text)
     if not _is_jdbc(connection):
-        if spec.is_query(prefix):
+        if spec.query:
             return spark.sql(text)
         return spark.read.parquet(f"{connection.rstrip('/')}/{text}.parquet")
-    dbtable = f"({text}) src" if spec.is_query(prefix) else text
+    dbtable = f"({text}) src" if spec.query else text
     reader = spark.read.format("jdbc").option("url", connection).option("dbtable", dbtable).options(**properties)
     if spec.partition_column and spec.num_partitions > 1:
         lower, upper = spec.lower_bound, spec.upper_bound
@@ -108,21 +110,19 @@ def snapshot(
 ) -> SnapshotReport:
     """Copy each selected table to ``<out_dir>/<name>.parquet``, replacing an earlier copy.
 
-    Groups without a connection are skipped and reported; selecting no table at
-    all is an error. Returns the rows written per table.
+    ``only`` names the tables to copy; without it all are. An empty selection and an
+    unknown name are errors, found before anything is read, and so is a selection
+    without any connection. Tables without a connection are reported as skipped.
+    Returns the rows written per table.
     """
-    wanted = set(only) if only else None
-    jobs, skipped = [], {}
-    for group_name, group in manifest.groups.items():
-        for name, spec in group.tables.items():
-            if wanted is not None and name not in wanted:
-                continue
-            if not group.connection:
-                skipped[name] = f"connection of group {group_name!r} is not set"
-                continue
-            jobs.append((name, group, spec))
+    known = {name: (label, group) for label, group in manifest.groups.items() for name in group.tables}
+    selected = list(known) if only is None else list(dict.fromkeys(only))
+    if unknown := [name for name in selected if name not in known]:
+        raise ValueError(f"unknown tables {unknown}; the manifest has {sorted(known)}")
+    jobs = [(name, known[name][1], known[name][1].tables[name]) for name in selected if known[name][1].connection]
+    skipped = {name: f"connection of group {known[name][0]!r} is not set" for name in selected if not known[name][1].connection}
     if not jobs:
-        raise ValueError("nothing to copy: no table selected, or no selected group has a connection")
+        raise ValueError("nothing to copy: no table is selected, or none of them has a connection")
     copied = {}
     for name, group, spec in jobs:
         df = read_spec(spark, group.connection, spec, manifest.prefix, group.properties)
@@ -152,14 +152,17 @@ POLICY_TABLES = {
     "premium_total_veh": "{prefix}premium_total_veh",
 }
 
-# Reserve records in scope, filtered by the claims database itself.
-CLAIMS_SCOPE_QUERY = (
-    "select * from {table:t_loss_reserve} "
-    "where prod_cd = 'PA' and acc_mo >= 201901 "
-    "and co_cd in ('ALN_HPCIC', 'ALN_PIC', 'ALN_PSIA', 'PSIA', 'ALN_TEACH') "
-    "and policy_state = 'NJ' and prmy_acc_cause <> 'rent' "
-    "and (void_flg is null or void_flg = 'N')"
-)
+
+def claims_scope_query(settings: Settings = DEFAULT) -> str:
+    """Query for the reserve records in scope, from the start quarter's first month on."""
+    text = lambda value: "'" + value.replace("'", "''") + "'"
+    year, quarter = divmod(settings.start_yyyyqt, 100)
+    return (
+        f"select * from {{table:t_loss_reserve}} where prod_cd = {text(settings.claim_product)} "
+        f"and acc_mo >= {year * 100 + quarter * 3 - 2} and co_cd in ({', '.join(map(text, settings.claim_companies))}) "
+        f"and policy_state = {text(settings.claim_state)} and prmy_acc_cause <> {text(settings.claim_excluded_cause)} "
+        "and (void_flg is null or void_flg = 'N')"
+    )
 
 
 def default_manifest(
@@ -168,21 +171,22 @@ def default_manifest(
     prefix: str = "",
     claims_query: bool = False,
     partition_columns: Mapping[str, tuple[str, int]] | None = None,
+    settings: Settings = DEFAULT,
 ) -> Manifest:
     """The twelve sources: eleven from the policy warehouse, the reserve table from claims.
 
-    ``claims_query`` copies only in-scope reserve records through a query the
-    database runs. ``partition_columns`` maps a name to (numeric column, partitions)
+    ``claims_query`` copies only reserve records in the scope of ``settings``, through a
+    query the database runs. ``partition_columns`` maps a name to (numeric column, partitions)
     for parallel JDBC reads.
     """
     parts = dict(partition_columns or {})
 
-    def spec(name: str, source: str) -> TableSpec:
+    def spec(name: str, source: str, query: bool = False) -> TableSpec:
         col, n = parts.get(name, (None, 1))
-        return TableSpec(source, col, n)
+        return TableSpec(source, col, n, query=query)
 
     policy = {n: spec(n, s) for n, s in POLICY_TABLES.items()}
-    claims = {"t_loss_reserve": spec("t_loss_reserve", CLAIMS_SCOPE_QUERY if claims_query else "{prefix}t_loss_reserve")}
+    claims = {"t_loss_reserve": spec("t_loss_reserve", claims_scope_query(settings) if claims_query else "{prefix}t_loss_reserve", claims_query)}
     return Manifest(prefix, {"policy": Group(policy_connection, policy), "claims": Group(claims_connection, claims)})
 
 
