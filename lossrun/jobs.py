@@ -305,7 +305,7 @@ def loss_ratio_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def multi_row_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policy terms that Exhibit 1 splits into several rows."""
-    return D.multi_row_terms(X.exhibit_by_attributes(_src(spark, source_dir)))
+    return D.multi_row_terms(X.term_rows(_src(spark, source_dir)))
 
 
 def duplicate_raw_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,13 +327,13 @@ def orphan_premium_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overlapping_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of different terms of one policy whose in-force spans overlap."""
-    return D.overlapping_terms(X.exhibit_by_attributes(_src(spark, source_dir)))
+    return D.overlapping_terms(X.term_rows(_src(spark, source_dir)))
 
 
 def unattached_claim_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim features inside no policy-term row."""
     src = _src(spark, source_dir)
-    return D.unattached_claim_features(X.claim_features(src), X.exhibit_by_attributes(src))
+    return D.unattached_claim_features(X.claim_features(src), X.term_rows(src))
 
 
 def multiply_attached_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -353,8 +353,9 @@ def loss_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
     vehicles = X.vehicle_attribute_rows(src)
     terms = X.exhibit_by_attributes_from(vehicles)
     features = X.claim_features(src)
-    attached = C.attach_claims_to_terms(features, terms)
-    unattached = D.unattached_claim_features(features, terms)
+    keys = X.term_rows(src)
+    attached = C.attach_claims_to_terms(features, keys)
+    unattached = D.unattached_claim_features(features, keys)
     exhibit2 = X.exhibit_by_accident_quarter_from(vehicles, terms, features)
     return D.loss_conservation(spark, features, attached, unattached, exhibit2)
 
@@ -423,6 +424,6 @@ def reserve_stream_claim_features(spark: SparkSession, source_dir: str) -> DataF
 def reserve_stream_quarter_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim cells maintained by a stream over the reserve files against fixed policy terms."""
     state = fresh_run_dir(spark, "reserve_stream_quarter_claims")
-    terms = X.exhibit_by_attributes(_src(spark, source_dir))
+    terms = X.term_rows(_src(spark, source_dir))
     streams.maintain_quarter_claims(spark, _reserve_files(source_dir), terms, state)
     return streams.published_quarter_claims(spark, state)

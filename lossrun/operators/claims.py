@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lossrun.config import DEFAULT, Settings
 from lossrun.functions import accident_quarter, first_match, month_index
 from lossrun.operators.policy import repeat_rows
+from lossrun.operators.premium import exact_amount
 
 SCOPED_CLAIM_COLUMNS = (
     "pol_num", "clm_num", "acc_mo", "loss_dt", "rsv_stat", "loss_paid", "reserve_change", "recovery",
@@ -58,20 +59,21 @@ def scope_claims(t_loss_reserve: DataFrame, settings: Settings = DEFAULT) -> Dat
 
 
 def feature_measures(settings: Settings = DEFAULT) -> list:
-    """Additive per-feature aggregates: row count, closed count, incurred and paid loss."""
+    """Additive per-feature aggregates: row count, closed count, incurred and paid loss.
+
+    Losses are summed as decimals, so payments and recoveries that cancel leave exactly 0.
+    """
     close = (
         F.count(F.lit(1))
         if settings.close_count == "all_rows"
         else F.sum(F.when(F.col("rsv_stat") == "CLOSE", 1).otherwise(0)).cast("long")
     )
-    paid = F.coalesce(F.col("loss_paid"), F.lit(0.0))
-    reserve = F.coalesce(F.col("reserve_change"), F.lit(0.0))
-    recovery = F.coalesce(F.col("recovery"), F.lit(0.0))
+    paid, reserve, recovery = exact_amount("loss_paid"), exact_amount("reserve_change"), exact_amount("recovery")
     return [
         F.count(F.lit(1)).alias("feature_cnt"),
         close.alias("close_cnt"),
-        F.sum(paid + reserve - recovery).alias("inc_loss"),
-        F.sum(paid - recovery).alias("paid_loss"),
+        F.sum(paid + reserve - recovery).cast("double").alias("inc_loss"),
+        F.sum(paid - recovery).cast("double").alias("paid_loss"),
     ]
 
 

@@ -119,7 +119,7 @@ def _code_sets(settings: Settings) -> dict[str, Column]:
     }
 
 
-def _exact(amount: str) -> F.Column:
+def exact_amount(amount: str) -> Column:
     """An amount as a decimal, a null as 0, so that its sum doesn't depend on the order of rows."""
     return F.coalesce(F.col(amount).cast("decimal(20,4)"), F.lit(0).cast("decimal(20,4)"))
 
@@ -130,7 +130,7 @@ def full_term_premium(cvg: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     One row per vehicle that has such a line; each ``ft_prmm_*`` sums the amount
     (a null as 0) over its codes, 0 when none qualifies.
     """
-    amount = _exact("full_term_prmm_total")
+    amount = exact_amount("full_term_prmm_total")
     sets = _code_sets(settings)
     return (
         cvg.where(F.col("cntrbt_to_prmm_flg") == "Y")
@@ -153,7 +153,7 @@ def coverage_summary(cvg: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     zeros here where ``full_term_premium`` has no row; after the zero-filling left
     join of ``attach_vehicle_premium`` the two are the same.
     """
-    amount = _exact("full_term_prmm_total")
+    amount = exact_amount("full_term_prmm_total")
     flagged = F.col("cntrbt_to_prmm_flg") == "Y"
     sets = _code_sets(settings)
     return cvg.groupBy("veh_unit_pk").agg(

@@ -90,6 +90,14 @@ def exhibit_by_attributes(src: Sources, settings: Settings = DEFAULT) -> DataFra
     return exhibit_by_attributes_from(vehicle_attribute_rows(src, settings))
 
 
+def term_rows(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
+    """The term keys of Exhibit 1, one row each, straight from the vehicle terms.
+
+    Claims and overlaps need no premium or attributes, so none are computed.
+    """
+    return capped_vehicles(src, settings).select(*TERM_KEYS).distinct()
+
+
 # ---------------------------------------------------------------- claims
 
 
@@ -99,7 +107,7 @@ def claim_features(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
 
 def attached_claims(src: Sources, settings: Settings = DEFAULT, terms: DataFrame | None = None) -> DataFrame:
     """Claim features paired with the Exhibit 1 term rows in force on their loss dates."""
-    terms = exhibit_by_attributes(src, settings) if terms is None else terms
+    terms = term_rows(src, settings) if terms is None else terms
     return C.attach_claims_to_terms(claim_features(src, settings), terms)
 
 

@@ -71,12 +71,10 @@ def refresh_once(
 
 def with_retries(fn: Callable[[], RefreshResult], attempts: int = 3, delay_seconds: float = 300.0,
                  sleep: Callable[[float], None] = time.sleep) -> RefreshResult:
-    """Run ``fn``; on failure retry up to ``attempts - 1`` times, ``delay_seconds`` apart."""
+    """Run ``fn``; on any failure, a failed mart test included, retry up to ``attempts - 1`` times, ``delay_seconds`` apart."""
     for attempt in range(1, attempts + 1):
         try:
             return fn()
-        except MartTestFailure:
-            raise
         except Exception:
             if attempt == attempts:
                 raise

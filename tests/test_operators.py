@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossrun.functions import accident_quarter, day_fraction, first_match, year_days
+from lossrun.operators import claims as C
 from lossrun.operators import policy as P
 from lossrun.operators import premium as M
 from lossrun.operators import quarters as Q
@@ -218,3 +219,13 @@ def test_unattached_features_match_brute_force(spark, max_span_months):
     got = Counter((r.pol_num, r.clm_num, r.loss_dt) for r in C.unattached_features(features, terms, max_span_months).collect())
     assert got == want
     assert want[("P", "C3", D(2023, 5, 5))] == 2
+
+
+def test_payments_that_cancel_leave_nothing_paid(spark):
+    # Made-up payments: as doubles, 0.1 + 0.2 - 0.3 leaves more than 0.
+    rows = [("P1", "C1", 202001, dt.date(2020, 1, 5), "BI", "CLOSE", paid, 0.0, back) for paid, back in ((0.1, 0.0), (0.2, 0.0), (0.0, 0.3))]
+    scoped = spark.createDataFrame(
+        rows, "pol_num string, clm_num string, acc_mo int, loss_dt date, cvg string, rsv_stat string, loss_paid double, reserve_change double, recovery double"
+    )
+    feature = C.claim_features(scoped).first()
+    assert (feature["paid_loss"], feature["inc_loss"], feature["cwop_cnt"]) == (0.0, 0.0, 1)

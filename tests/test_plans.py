@@ -55,3 +55,11 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     for f in ("EqualTo(prod_cd,PA)", "GreaterThanOrEqual(acc_mo,201901)", "EqualTo(policy_state,NJ)", "In(co_cd,"):
         assert f in pushed
     assert "acctg_mo" not in plan.split("ReadSchema: ")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_term_rows_are_the_keys_of_exhibit_1(spark, request, folder):
+    src = Sources(spark, request.getfixturevalue(folder))
+    keys = X.term_rows(src)
+    assert_same_rows(keys.toPandas(), X.exhibit_by_attributes(src).select(*keys.columns).toPandas())
+    assert "pol_vehicleraw" not in _plan(X.attached_claims(src))

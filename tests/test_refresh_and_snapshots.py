@@ -73,7 +73,7 @@ def test_retries_then_gives_up():
     def flaky():
         calls.append(1)
         if len(calls) < 3:
-            raise OSError("connection reset")
+            raise OSError("connection reset") if len(calls) == 1 else refresh.MartTestFailure("repeated key")
         return "done"
 
     assert refresh.with_retries(flaky, attempts=3, delay_seconds=300, sleep=sleeps.append) == "done"
