@@ -3,12 +3,14 @@
 The index stores where each selected term stands in the documents. A benchmark phrase is
 looked up by its two rarest terms: their position lists, shifted by the terms' offsets
 in the phrase, are intersected, and only the documents left are compared word by word.
-Which terms are rare is counted over the whole corpus. Everything is a Spark expression.
+Which terms are rare is counted over the whole corpus. Reworded passages are found by
+proximity: an item's rarest terms standing close together, in any order. Everything is
+a Spark expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.llm.scratch import Scratch
@@ -23,6 +25,18 @@ def _words(text: str) -> F.Column:
     return F.filter(parts, lambda w: w != "")
 
 
+def _numbered_items(benchmark: DataFrame) -> DataFrame:
+    """The different items that have words, each with a number of its own."""
+    items = benchmark.select("item_id", _words("text").alias("item")).distinct().where("size(item) > 0")
+    return items.select(F.monotonically_increasing_id().alias("number"), "item_id", "item")
+
+
+def _term_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """How often the documents hold each term of the items; terms they lack are left out."""
+    terms = items.select(F.explode("item").alias("term")).distinct()
+    return texts.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count()
+
+
 def phrase_matches(documents: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
     """Runs of words that a document and a benchmark item have in common.
 
@@ -32,10 +46,8 @@ def phrase_matches(documents: DataFrame, benchmark: DataFrame, length: int = 13)
     """
     scratch = Scratch(documents.sparkSession)
     texts = documents.select("doc_id", _words("text").alias("words"))
-    items = benchmark.select("item_id", _words("text").alias("item")).distinct().where("size(item) > 0")
-    items = scratch.write(items.select(F.monotonically_increasing_id().alias("number"), "item_id", "item"))
-    terms = items.select(F.explode("item").alias("term")).distinct()
-    counts = scratch.write(texts.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count())
+    items = scratch.write(_numbered_items(benchmark))
+    counts = scratch.write(_term_counts(texts, items))
 
     # the two rarest terms of every window, as places in the item
     windows = items.select("number", "item", F.explode(F.expr(f"sequence(0, greatest(size(item) - {length}, 0))")).alias("window"))
@@ -70,6 +82,29 @@ def phrase_matches(documents: DataFrame, benchmark: DataFrame, length: int = 13)
     return runs.where(f"end - start >= least(n, {length})").select("doc_id", "item_id", F.col("start").cast("int"), F.col("end").cast("int"))
 
 
+def proximity_matches(documents: DataFrame, benchmark: DataFrame, terms: int = 5, within: int = 25) -> DataFrame:
+    """Places where the ``terms`` rarest terms of a benchmark item stand within ``within`` words, in any order.
+
+    Returns ``doc_id, item_id, start, end``: for every word that completes such a group,
+    the shortest span that ends with it, in word positions, the end exclusive. An item
+    with fewer different terms needs all of them; one with a rarest term that no document
+    holds has no match. Null texts have no words. ``doc_id`` must be unique.
+    """
+    scratch = Scratch(documents.sparkSession)
+    texts = documents.select("doc_id", _words("text").alias("words"))
+    items = scratch.write(_numbered_items(benchmark))
+    known = items.select("number", "item_id", F.explode(F.array_distinct("item")).alias("term")).join(_term_counts(texts, items), "term", "left")
+    by_count = F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term")))  # at most the words of one item
+    rarest = known.groupBy("number", "item_id").agg(F.slice(by_count, 1, terms).alias("rarest"))
+    wanted = rarest.select("number", "item_id", F.size("rarest").alias("needed"), F.posexplode("rarest.term").alias("slot", "term"))
+
+    places = texts.select("doc_id", F.posexplode("words").alias("pos", "term")).join(scratch.write(wanted), "term")
+    so_far = Window.partitionBy("doc_id", "number").orderBy("pos")
+    latest = F.array(*(F.last(F.when(F.col("slot") == i, F.col("pos")), ignorenulls=True).over(so_far) for i in range(terms)))
+    spans = places.select("doc_id", "item_id", "needed", "pos", F.array_compact(latest).alias("latest")).where("size(latest) = needed")
+    return spans.select("doc_id", "item_id", F.array_min("latest").alias("start"), F.expr("pos + 1").alias("end")).where(f"end - start <= {within}")
+
+
 def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 13, share: float = 0.05) -> DataFrame:
     """How much of each document stands in the benchmark, and whether that is too much.
 
