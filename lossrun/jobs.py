@@ -16,6 +16,7 @@ from lossrun.operators import claims as C
 from lossrun.operators import policy as P
 from lossrun.operators import premium as M
 from lossrun.operators import quality as Qc
+from lossrun.plans import development
 from lossrun.plans import diagnostics as D
 from lossrun.plans import exhibits as X
 from lossrun.plans import refresh
@@ -300,6 +301,31 @@ def loss_ratio_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.loss_ratio_by_territory(X.exhibit_by_accident_quarter(_src(spark, source_dir)))
 
 
+def exposure_by_calendar_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earned exposure and premium per calendar year and coverage, the base of calendar-year loss ratios."""
+    return R.exposure_by_calendar_year(X.quarter_premium_long(_src(spark, source_dir)))
+
+
+def premium_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-level against written premium per vehicle term and coverage, to find vehicles rated or billed only."""
+    return R.premium_reconciliation(X.vehicle_premium_rows(_src(spark, source_dir)))
+
+
+def claim_development(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loss triangle per accident quarter, coverage and accounting month."""
+    return development.claim_development(_src(spark, source_dir).t_loss_reserve)
+
+
+def loss_development_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Growth of incurred loss from each quarter of age to the next, and to ultimate, per coverage."""
+    return development.loss_development_factors(_src(spark, source_dir).t_loss_reserve)
+
+
+def ultimate_loss_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loss ratios per accident quarter and coverage with losses projected to their ultimate value."""
+    return development.ultimate_loss_ratio(_src(spark, source_dir))
+
+
 # ---------------------------------------------------------------- diagnostics
 
 

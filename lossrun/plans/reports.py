@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT
+from lossrun.operators.premium import OLEP_COVERAGES
 from lossrun.plans.exhibits import unpivot_exhibit2
 
 
@@ -73,3 +74,28 @@ def loss_ratio_by_territory(exhibit2: DataFrame) -> DataFrame:
         F.sum("ee").cast("decimal(38,4)").alias("ee"), F.sum("ep").alias("ep"), F.sum("loss").alias("loss")
     )
     return agg.withColumn("loss_ratio", ratio("loss", "ep"))
+
+
+def exposure_by_calendar_year(premium_cells: DataFrame) -> DataFrame:
+    """Earned exposure, earned and on-level premium per calendar year and coverage, from the long quarter premium."""
+    return premium_cells.groupBy("yyyy", "cvg").agg(
+        F.sum("ee").cast("decimal(38,4)").alias("ee"), F.sum("ep").alias("ep"), F.sum("olep").alias("olep")
+    )
+
+
+def premium_reconciliation(vehicle_premium: DataFrame) -> DataFrame:
+    """On-level against annualized written premium per vehicle term and coverage.
+
+    ``status`` tells vehicles that are rated but not billed, or billed but not rated.
+    """
+    amounts = F.array(*(
+        F.struct(F.lit(c.upper()).alias("cvg"), F.round(f"anul_prmm_{c}", 2).alias("written"), F.round(f"olep_{c}", 2).alias("onlevel"))
+        for c in OLEP_COVERAGES
+    ))
+    rows = vehicle_premium.select("veh_unit_pk", "pol_pk", "pol_num", F.inline(amounts))
+    billed, rated = F.coalesce(F.col("written") > 0, F.lit(False)), F.coalesce(F.col("onlevel") > 0, F.lit(False))
+    return rows.withColumns({
+        "difference": F.round(F.coalesce("onlevel", F.lit(0.0)) - F.col("written"), 2),
+        "ratio": F.when(billed, F.col("onlevel") / F.col("written")),
+        "status": F.when(billed & rated, "both").when(billed, "billed only").when(rated, "rated only").otherwise("neither"),
+    })

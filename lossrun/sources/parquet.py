@@ -40,6 +40,10 @@ class Sources:
             self._cache[name] = read_source(self.spark, self.source_dir, name)
         return self._cache[name]
 
+    def replaced(self, name: str, table: DataFrame) -> Sources:
+        """The same sources with another table under ``name``."""
+        return Sources(self.spark, self.source_dir, self._cache | {name: table})
+
     @property
     def pol_vehicle(self) -> DataFrame:
         return self["pol_vehicle"]
