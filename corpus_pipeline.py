@@ -20,8 +20,9 @@ from lossrun.llm.secrets import mask_secrets
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules or consist of boilerplate."""
-    return docs.join(line_quality(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Drop documents that fail the quality rules or consist of boilerplate; cut boilerplate lines from the others."""
+    kept = line_quality(docs).where("kept").select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
+    return docs.drop("text", "n_chars").join(kept, "doc_id").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

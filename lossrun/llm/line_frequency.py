@@ -2,7 +2,7 @@
 
 Lines that very many documents of one host share are boilerplate. They are removed from
 every document but the first that holds them, and a document of which little is left is
-rejected. Everything is a Spark expression; each text is read once.
+rejected. Everything is a Spark expression; each text is read twice, to count and to cut.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lossrun.llm.scratch import Scratch
 
 _SPACE = r"[\\x20\\x09-\\x0D]+"
+_PLAIN = f"trim(regexp_replace(l, '{_SPACE}', ' '))"
+_LINE = f"xxhash64(lower({_PLAIN}))"
 
 
 def _repeat_words() -> str:
@@ -34,19 +36,20 @@ def _repeat_words() -> str:
 
 
 def line_quality(documents: DataFrame, host: str = "source", limit: int = 100, depleted: float = 0.8) -> DataFrame:
-    """Quality counts of every document and whether it is ``kept``.
+    """Quality counts of every document, whether it is ``kept``, and its ``text`` without boilerplate.
 
     A line, compared in lower case with white space collapsed, is boilerplate if more
     than ``limit`` documents of one ``host`` hold it; the document with the smallest
-    ``doc_id`` keeps it. Documents that lose more than the share ``depleted`` of their
+    ``doc_id`` keeps it, from all others' ``text`` it is cut. Documents that lose more than the share ``depleted`` of their
     words are rejected, and so are those under 50 words or with over half of their words
     in repeated 3-word windows (``base_failed``). A null text has no words; a null host is
-    a host of its own. ``doc_id`` must be unique; other columns are ignored.
+    a host of its own. All counts are of the text before the cut. ``doc_id`` must be unique;
+    other columns are ignored.
     """
     scratch = Scratch(documents.sparkSession)
     texts = documents.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.select("*", F.expr(f"filter(split(text, '{_SPACE}'), w -> w <> '')").alias("words"), F.expr(r"filter(split(text, '\n'), l -> l rlike '[^\\x20\\x09-\\x0D]')").alias("lines"))
-    plain = rf"transform(lines, l -> struct(xxhash64(lower(trim(regexp_replace(l, '{_SPACE}', ' ')))) as line, size(split(trim(regexp_replace(l, '{_SPACE}', ' ')), ' ')) as n))"
+    plain = f"transform(lines, l -> struct({_LINE} as line, size(split({_PLAIN}, ' ')) as n))"
     measured = scratch.write(texts.select(
         "doc_id", "host",
         F.size("words").cast("long").alias("n_words"),
@@ -59,16 +62,18 @@ def line_quality(documents: DataFrame, host: str = "source", limit: int = 100, d
     lines = measured.select("doc_id", "host", F.explode("lines").alias("l")).select("doc_id", "host", "l.line", "l.n")
     once = measured.select("doc_id", "host", F.explode(F.expr("array_distinct(lines.line)")).alias("line"))
     common = once.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first")).where(F.col("documents") > limit)
-    lost = lines.join(common, ["host", "line"]).where("doc_id > first").groupBy("doc_id").agg(F.sum("n").alias("n_boilerplate"))
+    lost = lines.join(common, ["host", "line"]).where("doc_id > first").groupBy("doc_id").agg(F.sum("n").alias("n_boilerplate"), F.collect_set("line").alias("cut"))
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    return measured.drop("lines", "host").join(lost, "doc_id", "left").select(
+    left = F.expr(rf"array_join(filter(split(text, '\n'), l -> not array_contains(cut, {_LINE})), '\n')")
+    return measured.drop("lines", "host").join(lost, "doc_id", "left").join(documents.select("doc_id", "text"), "doc_id").select(
         *(c for c in measured.columns if c not in ("lines", "host")),
         failed.alias("base_failed"),
         (~failed & (F.coalesce("n_boilerplate", F.lit(0)) <= depleted * F.col("n_words"))).alias("kept"),
         F.coalesce("n_boilerplate", F.lit(0)).cast("long").alias("n_boilerplate"),
+        F.when(F.col("cut").isNull(), F.col("text")).otherwise(left).alias("text"),
     )
 
 
 def quality_report(spark, source_dir: str) -> DataFrame:
-    """Quality counts and verdict of every document."""
+    """Quality counts, verdict and text without boilerplate of every document."""
     return line_quality(spark.read.parquet(f"{source_dir}/documents.parquet"))

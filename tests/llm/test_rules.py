@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpus_pipeline import apply_quality_rules
 from lossrun.llm.line_frequency import line_quality
 from lossrun.llm.phrase_index import contamination
 
@@ -24,14 +25,26 @@ def test_quality_matches_brute_force(spark, corpus):
         words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
         grams = Counter(zip(words, words[1:], words[2:]))
         covered = {j for i, g in enumerate(zip(words, words[1:], words[2:])) if grams[g] > 1 for j in range(i, i + 3)}
-        lost = sum(len(words_of(line)) for line in lines if len(s := hosts[bool(r.doc_id % 3), " ".join(words_of(line)).lower()]) > 3 and r.doc_id > min(s))
+        common = lambda line: len(s := hosts[bool(r.doc_id % 3), " ".join(words_of(line)).lower()]) > 3 and r.doc_id > min(s)
+        lost = sum(len(words_of(line)) for line in lines if common(line))
+        left = "\n".join(line for line in text.split("\n") if not words_of(line) or not common(line))
         failed = len(words) < 50 or 100 * len(covered) > 50 * len(words)
         assert r[1:] == (
             len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered),
             failed, not failed and lost <= 0.8 * len(words), lost,
+            left if lost else dict(corpus)[r.doc_id],
         ), r.doc_id
 
 
+def test_shared_lines_leave_the_corpus(spark, tmp_path):
+    # made-up pages of one site: the same footer under different prose
+    prose = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(103)]
+    documents = spark.createDataFrame([(i, f"{t}\n\nHome |  Contact", "en", "site", 0) for i, t in enumerate(prose)], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r for r in apply_quality_rules(spark, documents, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in got.items()} == {i: t + "\n" + "\nHome |  Contact" * (i == 0) for i, t in enumerate(prose)}
+    assert all(r.n_chars == len(r.text) for r in got.values()) and list(got[0].asDict()) == documents.columns
+
+
 def test_contamination_matches_brute_force(spark, corpus):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     items = [(i, " ".join((t or "").split()[5:40]).title() if i % 2 else t) for i, t in corpus[:24]] + [(900, "one"), (901, "oak oak"), (902, None), (903, "!?"), (900, "one")]
