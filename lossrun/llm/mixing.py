@@ -1,7 +1,7 @@
 """Mix documents to target domain weights by soft membership.
 
 A classifier trained on a labelled table gives each document a probability for every
-domain. Projected-gradient least squares then fits a nonnegative rate to each document,
+domain. Projected least squares then fits a nonnegative rate to each document,
 so that the expected tokens of every domain, summed over documents, meet the targets.
 A rate is how often to use a document: 0 leaves it out, 2 repeats it. Only the few domain
 totals pass through the driver in each step.
@@ -9,11 +9,12 @@ totals pass through the driver in each step.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.llm.scratch import Scratch
@@ -48,39 +49,50 @@ def domain_posteriors(documents: DataFrame, model: PipelineModel) -> DataFrame:
     ).select("doc_id", "n_tokens", *(F.coalesce(F.get("p", F.lit(i)), F.lit(0.0)).alias(f"p_{name}") for i, name in enumerate(DOMAINS)))
 
 
-def fit_rates(posteriors: DataFrame, targets: dict[str, float], steps: int = 48, renew: int = 8, close: float = 1e-3) -> DataFrame:
+def fit_rates(posteriors: DataFrame, targets: dict[str, float], pull: float = 0.003) -> DataFrame:
     """``posteriors`` with a ``rate`` per document, whose expected domain shares meet ``targets``.
 
     Shares are relative to all tokens of the input, so targets that sum to 1 keep its
-    size. Each step moves every rate against the gradient and cuts it off at 0; it ends
-    early once every share is within ``close`` of its target. Rates start at 1. Every
-    ``renew`` steps the rates are written out.
+    size. Minimized are the squared misses, each relative to the domain's own share of the
+    input, so a rare domain counts like a common one, plus ``pull`` times the squared
+    distance of the rates from 1, which decides between rates that do equally well and
+    bounds them where a target is out of reach. A rate is then 1 less the document's
+    probabilities times one weight per domain, cut off at 0. The gradient of these weights
+    is scaled by the inverse of the token-weighted domain matrix of the documents in use,
+    and steps go on until it vanishes.
     """
-    scratch = Scratch(posteriors.sparkSession)
-    table = scratch.write(posteriors.withColumn("rate", F.lit(1.0)))
-    total = table.agg(F.sum("n_tokens")).first()[0]
+    table = Scratch(posteriors.sparkSession).write(posteriors)
+    p = [F.col(f"p_{name}") for name in DOMAINS]
+    total, *tokens = table.agg(F.sum("n_tokens"), *(F.sum(F.col("n_tokens") * x) for x in p)).first()
     if not total:
-        return table
-    moves: list[list[float]] = []
-
-    def rated() -> DataFrame:
-        if not moves:
-            return table
-        history = F.array(*(F.array(*map(F.lit, m)) for m in moves))
-        share = F.array(*(f"p_{name}" for name in DOMAINS))
-        slope = lambda m: sum(share[i] * m[i] for i in range(len(DOMAINS)))
-        return table.withColumn("rate", F.aggregate(history, F.col("rate"), lambda r, m: F.greatest(F.lit(0.0), r - slope(m))))
-
-    for step in range(steps):
-        if len(moves) == renew:
-            table, old, moves = scratch.write(rated()), table, []
-            scratch.drop(old)
-        sums = rated().agg(*(F.sum(F.col("rate") * F.col("n_tokens") * F.col(f"p_{name}")) for name in DOMAINS)).first()
-        off = [s / total - targets[name] for s, name in zip(sums, DOMAINS)]
-        if max(map(abs, off)) < close:
-            break
-        moves.append(off)
-    return scratch.write(rated())
+        return table.withColumn("rate", F.lit(1.0))
+    share = np.array(tokens) / total
+    present = np.flatnonzero(share > 0)
+    share, p = share[present], [p[i] for i in present]
+    wanted = np.array([targets[DOMAINS[i]] for i in present])
+    size = len(present)
+
+    def rate(weights: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(1.0) - sum(x * float(w) for x, w in zip(p, weights)))
+
+    def measured(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Value, gradient and matrix of the dual problem, in one pass."""
+        used = table.select("*", rate(weights).alias("rate")).where("rate > 0")
+        n = F.col("n_tokens")
+        sums = used.agg(F.sum(n * F.col("rate") ** 2), *(F.sum(n * F.col("rate") * x) for x in p), *(F.sum(n * x * y) for x in p for y in p)).first()
+        sums = np.array([x or 0.0 for x in sums]) / total
+        value = sums[0] / 2 + wanted @ weights + pull / 2 * (share * weights) @ weights
+        return value, wanted + pull * share * weights - sums[1 : size + 1], sums[size + 1 :].reshape(size, size) + np.diag(pull * share)
+
+    weights = np.zeros(size)
+    value, slope, matrix = measured(weights)
+    while (np.abs(slope) > 1e-6 * (share + wanted)).any():
+        move = -np.linalg.solve(matrix, slope)
+        while (new := measured(weights + move))[0] > value + 1e-4 * slope @ move + 1e-12 * (1 + abs(value)):
+            move /= 2
+        weights = weights + move
+        value, slope, matrix = new
+    return table.withColumn("rate", rate(weights))
 
 
 def mixing_rates(documents: DataFrame, labelled: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:

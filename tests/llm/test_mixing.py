@@ -29,6 +29,21 @@ def test_rates_meet_targets(spark):
     assert all(got[i].rate < 0.02 for i in range(2, 90, 3))
 
 
+@pytest.mark.parametrize("every", [100, 2000])
+def test_rare_toxic_text_goes(spark, every):
+    p = lambda i: (0.01, 0.01, 0.98) if i % every == 0 else ((0.9, 0.1, 0.0), (0.2, 0.8, 0.0))[i % 2]
+    rows = [(i, 10, *p(i)) for i in range(4000)]
+    got = fit_rates(spark.createDataFrame(rows, "doc_id long, n_tokens long, p_low double, p_high double, p_toxic double"), TARGETS).collect()
+    assert all((r.rate < 0.02) == (r.doc_id % every == 0) for r in got)
+    assert sum(r.rate * r.p_high for r in got) / len(got) == pytest.approx(0.7, abs=0.01)
+
+
+def test_targets_out_of_reach(spark):
+    rows = [(i, 10, 0.5, 0.5, 0.0) for i in range(10)]
+    got = fit_rates(spark.createDataFrame(rows, "doc_id long, n_tokens long, p_low double, p_high double, p_toxic double"), TARGETS).collect()
+    assert all(r.rate == pytest.approx(1, abs=0.01) for r in got)
+
+
 def test_empty(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, rate string")
     assert mixing_rates(empty, empty, spark.createDataFrame([], "doc_id long, quality int, toxic int")).count() == 0
