@@ -41,10 +41,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.5) -> DataFrame:
-    """Add the ``rate`` at which to use each document; those under ``least``, such as toxic ones, go."""
+def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are more likely toxic than not, and add the ``rate`` at which to use each other one."""
     rates = mixing_rates(docs, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(rates.where(F.col("rate") >= least).select("doc_id", "rate"), "doc_id")
+    return docs.join(rates.where("p_toxic <= 0.5").select("doc_id", "rate"), "doc_id")
 
 
 STAGES = [
