@@ -1,10 +1,11 @@
 """Find licence notices in documents by an exact set-similarity join with notice templates.
 
-A text block (a line) matches a template if it holds at least a given share of the
-template's distinct words. Template words are ordered by how often the whole corpus uses
+A text block matches a template if it holds at least a given share of the template's
+distinct words. Blocks are lines and, for notices wrapped over several lines, runs of as
+many words as the template has. Template words are ordered by how often the whole corpus uses
 them, rarest first. A match must share one of a template's first few words (prefix
 filter), be long enough (length filter) and have enough words left after the first shared
-one (positional filter), so almost every line is rejected with one lookup.
+one (positional filter), so almost every block is rejected with one lookup.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def _phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     return places
 
 
-def _scan(ordered: list[tuple[str, list[bytes]]], threshold: float):
+def _scan(ordered: list[tuple[str, list[bytes]]], lengths: list[int], threshold: float):
     needed = [math.ceil(threshold * len(words) - 1e-9) for _, words in ordered]
     index: dict[bytes, list[tuple[int, int]]] = {}
     for t, (_, words) in enumerate(ordered):
@@ -69,8 +70,7 @@ def _scan(ordered: list[tuple[str, list[bytes]]], threshold: float):
             index.setdefault(word, []).append((t, position))
     sets = [frozenset(words) for _, words in ordered]
 
-    def matches(line: bytes):
-        words = line.split()
+    def matches(words: list[bytes]):
         if index.keys().isdisjoint(words):
             return
         block, tried = set(words), set()
@@ -79,7 +79,30 @@ def _scan(ordered: list[tuple[str, list[bytes]]], threshold: float):
                 continue
             tried.add(t)
             if len(sets[t]) - position >= needed[t] and (shared := len(sets[t] & block)) >= needed[t]:
-                yield ordered[t][0], shared / len(sets[t])
+                yield t, shared / len(sets[t])
+
+    def wrapped(words: list[bytes], line: list[int], whole: set[tuple[int, int]]):
+        """Best run of each notice that crosses a line break, unless one of its lines is a match by itself."""
+        places: dict[int, list[int]] = {}
+        for i, word in enumerate(words):
+            for t, _ in index.get(word, ()):
+                places.setdefault(t, []).append(i)
+        for t, at in places.items():
+            size, done, best = lengths[t], 0, None
+            for i in at:
+                for start in range(max(done, i - size + 1), i + 1):
+                    done, end = start + 1, min(start + size, len(words))
+                    if line[start] == line[end - 1] or (shared := len(sets[t].intersection(words[start:end]))) < needed[t]:
+                        continue
+                    if any((n, t) in whole for n in range(line[start], line[end - 1] + 1)):
+                        continue
+                    if best and start >= best[1] + size:
+                        yield line[best[1]], t, best[0] / len(sets[t])
+                        best = None
+                    if not best or shared > best[0]:
+                        best = shared, start
+            if best:
+                yield line[best[1]], t, best[0] / len(sets[t])
 
     def run(batches):
         for batch in batches:
@@ -88,7 +111,11 @@ def _scan(ordered: list[tuple[str, list[bytes]]], threshold: float):
                 plain = (text.as_py() or b"").translate(_WORD_BYTES)
                 words = plain.split()
                 base = _phrase_places(words)
-                blocks = [{"line": i, "label": label, "containment": c} for i, line in enumerate(plain.split(b"\n")) for label, c in matches(line)]
+                lines = [line.split() for line in plain.split(b"\n")]
+                found = [(i, t, c) for i, line in enumerate(lines) for t, c in matches(line)]
+                if len(lines) > 1 and not index.keys().isdisjoint(words):
+                    found += wrapped(words, [i for i, line in enumerate(lines) for _ in line], {(i, t) for i, t, _ in found})
+                blocks = [{"line": i, "label": ordered[t][0], "containment": c} for i, t, c in sorted(found, key=lambda f: f[0])]
                 names = {label for _, label in base}
                 rows.append({
                     "doc_id": doc_id.as_py(), "n_words": len(words), "n_base": len(base),
@@ -113,7 +140,8 @@ def _schema() -> pa.Schema:
 def scan_licenses(documents: DataFrame, templates=TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Licence phrases and notices of every document.
 
-    ``blocks`` lists each line that holds at least ``threshold`` of a template's words.
+    ``blocks`` lists each line that holds at least ``threshold`` of a template's words, and
+    each notice wrapped over several lines by the line where it begins.
     ``n_base``, ``first_word`` and ``last_word`` describe the places of ``PHRASES``
     (null if none); ``labels`` joins the labels of both; ``score`` is 1 with a phrase,
     else the best containment, else 0. A null text is empty: it has no words and empty
@@ -124,7 +152,7 @@ def scan_licenses(documents: DataFrame, templates=TEMPLATES, threshold: float =
     counts = texts.select("text").mapInArrow(_count_words(vocabulary), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     often = {bytes(r.word): r.n for r in counts.collect()}  # at most one row per template word
     ordered = [(label, sorted({w.encode() for w in t.split()}, key=lambda w: (often.get(w, 0), w))) for label, t in templates]
-    return texts.mapInArrow(_scan(ordered, threshold), COLUMNS)
+    return texts.mapInArrow(_scan(ordered, [len(t.split()) for _, t in templates], threshold), COLUMNS)
 
 
 def license_report(spark, source_dir: str) -> DataFrame:
