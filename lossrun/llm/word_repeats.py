@@ -1,10 +1,8 @@
-"""Substring de-duplication of word sequences by relative Lempel-Ziv parsing.
+"""Remove passages of words that the corpus already holds.
 
-The reference is the earlier part of the corpus, held as an index of text blocks. Each
-document is factored greedily against it: a factor goes on while the next block of the
-document is in the index. Factors of at least a window's length are duplicate spans.
-Where a factor ends inside a block, the windows around that boundary are looked up one
-by one, since they can still occur somewhere else in the reference.
+Windows of words are grouped into blocks by hash, and blocks that occur again are settled
+as a whole (``lossrun.llm.repeats``). Every word that a repeated window covers is cut,
+except in the first copy; each maximal run of cut words counts as one factor.
 """
 
 from __future__ import annotations
