@@ -5,7 +5,7 @@ It is stored sorted by place. Joining it with itself, one place on, gives the oc
 all phrases one word longer whose two shorter parts are frequent; these are grouped and
 counted, and only frequent groups stay in the relation that the next length starts from.
 
-The relation is stored in slices of a few million places, as arrays. A slice joins with
+The relation is stored in slices of about a million places, as arrays. A slice joins with
 itself in memory, and sends one row for each different phrase, with its count, to the
 shuffle. A phrase is known by where it first occurs, so equality never rests on hashes.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lossrun.llm.arrays import SLICE_BYTES
 from lossrun.llm.scratch import Scratch
 
-SLICE_WORDS = 1 << 21
+SLICE_WORDS = 1 << 20
 PLACE_BITS = 28
 """Bits of an address that give the place in its slice; the others number the slice."""
 
@@ -60,54 +60,53 @@ def _parts(data: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _words(data: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of a part in lower case, where each begins, and how many pieces have ended before it."""
+    """The words of a part in lower case, where each begins, and whether it is the first of its piece."""
     kind = _KIND[data]
     inside = kind == 2
     start = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
-    letters = np.concatenate(([0], np.cumsum(inside)))
-    offsets = np.append(letters[start], letters[-1]).astype(np.int64)
-    words = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]])])
-    return words, start, np.cumsum(kind == 0)[start]
+    letters = np.concatenate(([0], np.cumsum(inside, dtype=np.int32)))
+    offsets = np.append(letters[start], letters[-1]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]])])
+    ended = np.cumsum(kind == 0, dtype=np.int32)[start]
+    return words, start, np.diff(ended, prepend=-1) > 0
 
 
 def _word_slices(slice_words: int):
     def run(batches):
-        number, held, size = TaskContext.get().partitionId() << 15, [], 0
+        number, held, size, langs = TaskContext.get().partitionId() << 15, [], 0, {}
         for batch in batches:
             if not len(batch):
                 continue
             texts = batch.column(1).cast(pa.large_binary())
             offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
             data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+            lang = np.array([langs.setdefault(x, len(langs)) for x in batch.column(0).to_pylist()], np.int32)
             for at, to in _parts(data):
-                words, start, piece = _words(data[at:to])
-                rows = np.searchsorted(offsets - offsets[0], start + at, "right") - 1
-                held.append((words, batch.column(0).take(pa.array(rows)), piece))
+                words, start, first = _words(data[at:to])
+                held.append((words, lang[np.searchsorted(offsets - offsets[0], start + at, "right") - 1], first))
                 size += len(words)
                 if size >= slice_words:
-                    yield _word_slice(number, held)
+                    yield _word_slice(number, held, list(langs))
                     number, held, size = number + 1, [], 0
         if size:
-            yield _word_slice(number, held)
+            yield _word_slice(number, held, list(langs))
 
     return run
 
 
-def _word_slice(number: int, held: list) -> pa.RecordBatch:
+def _word_slice(number: int, held: list, langs: list[str]) -> pa.RecordBatch:
     words = pa.concat_arrays([w for w, _, _ in held])
-    langs = pa.concat_arrays([x for _, x, _ in held])
     word, _, _ = _numbered(words)
-    lang, _, _ = _numbered(langs)
+    lang = np.concatenate([x for _, x, _ in held])
     codes, first, n = _numbered(pa.array(lang * (word.max() + 1) + word))
     # a place of its own between two pieces keeps their words from being neighbours
-    ends = np.concatenate([np.diff(p, prepend=-1) > 0 for _, _, p in held])
-    place = np.arange(len(codes)) + np.cumsum(ends)
+    place = np.cumsum(np.concatenate([x for _, _, x in held]) + 1) - 1
     relation = np.zeros(place[-1] + 1, np.uint32)
     relation[place] = codes + 1
     column = lambda values: pa.array([values])
     return pa.RecordBatch.from_pydict({
         "slice": column(number), "codes": column(relation.tobytes()),
-        "langs": column(langs.take(pa.array(first)).to_pylist()), "words": column(words.take(pa.array(first)).to_pylist()),
+        "langs": column([langs[i] for i in lang[first]]), "words": column(words.take(pa.array(first)).to_pylist()),
         "counts": column(n.tolist()), "addresses": column(((number << PLACE_BITS) + place[first]).tolist()),
     })
 
