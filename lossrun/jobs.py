@@ -21,8 +21,8 @@ from lossrun.plans import diagnostics as D
 from lossrun.plans import exhibits as X
 from lossrun.plans import refresh
 from lossrun.plans import reports as R
-from lossrun.runtime import fresh_run_dir
-from lossrun.sources import Sources, read_source
+from lossrun.runtime import fresh_run_dir, job_dir
+from lossrun.sources import Sources, read_source, releases
 from lossrun.sources import database as db
 from lossrun.streaming import reserves as streams
 
@@ -134,7 +134,7 @@ def earned_by_term(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vehicle_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicle terms with business source, rating recodes and per-term count, territory and anchor."""
-    df = X.vehicle_attribute_rows(_src(spark, source_dir), with_anchor=True)
+    df = X.vehicle_attributes_with_term_values(_src(spark, source_dir))
     return df.select(
         "veh_unit_pk", "pol_pk", "pol_num", "final_bus_src", "agency", "uim_stack", "pri_tenure", "pri_bi",
         "max_exp", "ho_companion", "homeowner", "bi_lmt", "singlemulticar", "ppa_cnt", "terr", "is_expcat_anchor",
@@ -169,23 +169,17 @@ def recode_agency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vehicle_count_per_term(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicle rows per policy term after scope, cap and the business-source join."""
-    vp = X.vehicle_premium_rows(_src(spark, source_dir))
-    rows = P.attach_business_source(vp, _src(spark, source_dir).pol_vehicleraw)
-    return P.term_vehicle_stats(rows).select("pol_pk", "ppa_cnt")
+    return P.term_vehicle_stats(X.term_vehicle_rows(_src(spark, source_dir))).select("pol_pk", "ppa_cnt")
 
 
 def term_territory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Territory of each policy term's lowest-numbered vehicle."""
-    src = _src(spark, source_dir)
-    rows = P.attach_business_source(X.vehicle_premium_rows(src), src.pol_vehicleraw)
-    return P.term_vehicle_stats(rows).select("pol_pk", "terr")
+    return P.term_vehicle_stats(X.term_vehicle_rows(_src(spark, source_dir))).select("pol_pk", "terr")
 
 
 def anchor_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Anchor flag of each (policy, term): 1 for the lowest term key of the policy."""
-    src = _src(spark, source_dir)
-    rows = P.attach_business_source(X.vehicle_premium_rows(src), src.pol_vehicleraw)
-    terms = rows.select("pol_num", "pol_pk").distinct()
+    terms = X.capped_vehicles(_src(spark, source_dir)).select("pol_num", "pol_pk").distinct()
     return P.with_anchor_flag(terms).select("pol_num", "pol_pk", "is_expcat_anchor")
 
 
@@ -233,9 +227,10 @@ def quarter_claims_long(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarter_slices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar-quarter slices of each scoped, capped vehicle row with their exposure."""
-    return X.quarter_slice_rows(_src(spark, source_dir)).select(
-        "veh_unit_pk", "pol_pk", "pol_num", "yyyy", "yyyyqt", "fstday", "lstday", "stt_dt", "slice_end_dt", "ee"
+    slices = X.quarter_slice_rows(_src(spark, source_dir)).select(
+        "veh_unit_pk", "pol_pk", "pol_num", "yyyy", "yyyyqt", "fstday", "lstday", "stt_dt", "slice_end_dt", "ee", "copies"
     )
+    return P.repeat_rows(slices, "copies")
 
 
 def quarter_premium_long(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -414,26 +409,31 @@ def source_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- snapshots, refresh, streams
 
 
-def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Copy the twelve source tables into a fresh snapshot folder; rows written per table."""
-    manifest = db.default_manifest(source_dir, source_dir)
-    out = f"{fresh_run_dir(spark, 'source_snapshot')}/sources"
-    return db.report_frame(spark, db.snapshot(spark, manifest, out))
+def _snapshot(spark: SparkSession, manifest: db.Manifest, out_dir: str, only=None) -> db.SnapshotReport:
+    """Copy tables to a new version, then make it the current one of ``out_dir``."""
+    version = releases.new_version(out_dir)
+    report = db.snapshot(spark, manifest, version, only)
+    releases.publish(spark, out_dir, {name: f"{version}/{name}.parquet" for name in report.copied})
+    return report
+
+
+def source_snapshot(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the snapshot of the twelve source tables in ``out_dir``; rows written per table."""
+    out = out_dir or job_dir(spark, "source_snapshot")
+    return db.report_frame(spark, _snapshot(spark, db.default_manifest(source_dir, source_dir), out))
 
 
-def claims_query_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Copy only in-scope reserve records, filtered by the source, and return the copy."""
-    manifest = db.default_manifest(None, source_dir, claims_query=True)
-    out = f"{fresh_run_dir(spark, 'claims_query_snapshot')}/sources"
-    db.snapshot(spark, manifest, out, only=["t_loss_reserve"])
-    return db.typed_copy(spark, out, "t_loss_reserve")
+def claims_query_snapshot(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the copy of the in-scope reserve records, filtered by the source, and return it."""
+    out = out_dir or job_dir(spark, "claims_query_snapshot")
+    _snapshot(spark, db.default_manifest(None, source_dir, claims_query=True), out, only=["t_loss_reserve"])
+    return db.typed(releases.read_released(spark, out, "t_loss_reserve"), "t_loss_reserve")
 
 
-def monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scheduled full refresh into a fresh run folder; rows written per mart."""
+def monthly_refresh(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The scheduled full refresh, which replaces both marts in ``run_dir``; rows written per mart."""
     manifest = db.default_manifest(source_dir, source_dir)
-    result = refresh.monthly_refresh(spark, manifest, fresh_run_dir(spark, "monthly_refresh"))
-    return refresh.result_frame(spark, result)
+    return refresh.result_frame(spark, refresh.monthly_refresh(spark, manifest, run_dir or job_dir(spark, "monthly_refresh")))
 
 
 def _reserve_files(source_dir: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, TERM_ATTRIBUTES, TERM_KEYS, WIDE_COVERAGES, Settings
@@ -180,15 +180,24 @@ def repeat_rows(df: DataFrame, count: str) -> DataFrame:
     )
 
 
-def attach_business_source(vehicles: DataFrame, raw: DataFrame) -> DataFrame:
-    """Left-join the raw vehicle rows for ``final_bus_src``; repeated raw rows repeat the vehicle.
+def weigh_by_source(vehicles: DataFrame, raw: DataFrame) -> DataFrame:
+    """Left-join the raw vehicle rows for ``final_bus_src``: one row per vehicle and different source.
 
-    The raw side is first counted per vehicle and business source, so the join's
-    right side has one row per distinct pair however often a raw row repeats, and
-    the vehicle side is read once. The repeats are restored after the join.
+    ``copies`` is how many raw rows it stands for, 1 where there is none. Sums take it as
+    a weight, so a vehicle repeated millions of times in the raw table is one row throughout.
     """
     joined = vehicles.join(business_source_copies(raw.select("veh_unit_pk", "final_bus_src")), "veh_unit_pk", "left")
-    return repeat_rows(joined, "copies")
+    return joined.withColumn("copies", F.coalesce("copies", F.lit(1).cast("long")))
+
+
+def copies(df: DataFrame) -> Column:
+    """The number of rows that a row of ``df`` stands for, as an exact weight."""
+    return (F.col("copies") if "copies" in df.columns else F.lit(1)).cast("decimal(10,0)")
+
+
+def attach_business_source(vehicles: DataFrame, raw: DataFrame) -> DataFrame:
+    """Left-join the raw vehicle rows for ``final_bus_src``; repeated raw rows repeat the vehicle."""
+    return repeat_rows(weigh_by_source(vehicles, raw), "copies")
 
 
 # ---------------------------------------------------------------- per-term values
@@ -202,7 +211,7 @@ def term_vehicle_stats(df: DataFrame) -> DataFrame:
     before the shuffle rather than sorted in one task as a window would be.
     """
     return df.groupBy("pol_pk").agg(
-        F.count(F.lit(1)).alias("ppa_cnt"),
+        F.sum(copies(df)).cast("long").alias("ppa_cnt"),
         F.min_by("terrty_cd", "veh_unit_pk").alias("terr"),
     )
 
@@ -212,25 +221,29 @@ def anchor_terms(df: DataFrame) -> DataFrame:
     return df.groupBy("pol_num").agg(F.min("pol_pk").alias("anchor_pol_pk"))
 
 
-def with_term_stats(df: DataFrame) -> DataFrame:
-    """Add ``ppa_cnt`` and ``terr`` to every row of its term."""
-    return df.join(term_vehicle_stats(df), "pol_pk", "left")
+# The functions below join a summary back to every row. Spark splits a term or policy with
+# very many rows over several tasks only if the summary is read from a written table.
+
+
+def with_term_stats(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Add ``ppa_cnt`` and ``terr`` of ``stats`` (by default those of ``df``) to every row of the term."""
+    return df.join(term_vehicle_stats(df) if stats is None else stats, "pol_pk", "left")
 
 
 def vehicle_count(df: DataFrame) -> DataFrame:
     """Add ``ppa_cnt``, the number of rows (not distinct vehicles) of the row's term."""
-    return df.join(term_vehicle_stats(df).select("pol_pk", "ppa_cnt"), "pol_pk", "left")
+    return with_term_stats(df, term_vehicle_stats(df).select("pol_pk", "ppa_cnt"))
 
 
 def backfill_territory(df: DataFrame) -> DataFrame:
     """Add ``terr``, the territory of the term's lowest ``veh_unit_pk``, even when NULL."""
-    return df.join(term_vehicle_stats(df).select("pol_pk", "terr"), "pol_pk", "left")
+    return with_term_stats(df, term_vehicle_stats(df).select("pol_pk", "terr"))
 
 
-def with_anchor_flag(df: DataFrame) -> DataFrame:
+def with_anchor_flag(df: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
     """``is_expcat_anchor`` = 1 on the rows of the lowest ``pol_pk`` of the policy, else 0."""
-    anchors = anchor_terms(df)
-    joined = df.join(anchors, df["pol_num"].eqNullSafe(anchors["pol_num"]), "left").drop(anchors["pol_num"])
+    anchors = (anchor_terms(df) if anchors is None else anchors).withColumnRenamed("pol_num", "anchor_pol_num")
+    joined = df.join(anchors, F.col("pol_num").eqNullSafe(F.col("anchor_pol_num")), "left").drop("anchor_pol_num")
     return joined.withColumn(
         "is_expcat_anchor", F.when(F.col("pol_pk") == F.col("anchor_pol_pk"), 1).otherwise(0)
     ).drop("anchor_pol_pk")
@@ -244,29 +257,28 @@ def typed_placeholders(df: DataFrame, columns, dtype: str = "string") -> DataFra
     return df.withColumns({c: F.lit(None).cast(dtype) for c in columns})
 
 
-def vehicle_attributes(vehicle_premium: DataFrame, raw: DataFrame, with_anchor: bool = True) -> DataFrame:
-    """Business source, rating recodes and the per-term count, territory and anchor flag."""
-    df = attach_business_source(vehicle_premium, raw)
-    df = recode_household(recode_prior_limits(df))
-    df = recode_agency(recode_bi_limit(df))
-    df = with_term_stats(df)
-    if with_anchor:
-        df = with_anchor_flag(df)
-    return typed_placeholders(df, VEHICLE_PLACEHOLDERS)
+def vehicle_attributes(vehicle_premium: DataFrame, raw: DataFrame) -> DataFrame:
+    """Vehicles weighed by business source (``copies``), with their rating recodes."""
+    df = recode_household(recode_prior_limits(weigh_by_source(vehicle_premium, raw)))
+    return typed_placeholders(recode_agency(recode_bi_limit(df)), VEHICLE_PLACEHOLDERS)
 
 
 # ---------------------------------------------------------------- term rollups
 
 
+# Attributes of a whole term, taken over all its term rows.
+TERM_VALUES = ("ppa_cnt", "terr")
+
+
 def term_attributes() -> list:
-    """The greatest value of each of the 25 attributes over a term row's vehicles (text in binary order)."""
-    return [F.max(a).alias(a) for a in TERM_ATTRIBUTES]
+    """The greatest value of each vehicle attribute over a term row's vehicles (text in binary order)."""
+    return [F.max(a).alias(a) for a in TERM_ATTRIBUTES if a not in TERM_VALUES]
 
 
-def term_exposure_totals() -> list:
+def term_exposure_totals(n: Column) -> list:
     """``ee_total``, and ``ee_coll`` and ``ee_pd`` over vehicles whose coverage carries
-    annual premium (NULL when none does)."""
-    ee = F.col("ee")
+    annual premium (NULL when none does); each row counts ``n`` times."""
+    ee = F.col("ee") * n
     return [
         F.sum(ee).cast("decimal(38,5)").alias("ee_total"),
         F.sum(F.when(F.col("anul_prmm_coll") > 0, ee)).cast("decimal(38,5)").alias("ee_coll"),
@@ -274,9 +286,9 @@ def term_exposure_totals() -> list:
     ]
 
 
-def term_earned_premium(coverages=WIDE_COVERAGES) -> list:
-    """``ep_c`` = sum of annual premium x exposure and ``olep_c`` = sum of on-level premium x exposure."""
-    ee = F.col("ee")
+def term_earned_premium(n: Column, coverages=WIDE_COVERAGES) -> list:
+    """``ep_c`` = sum of annual premium x exposure and ``olep_c`` = sum of on-level premium x exposure, each row ``n`` times."""
+    ee = F.col("ee") * n
     return [F.sum(F.col(f"anul_prmm_{c}") * ee).alias(f"ep_{c}") for c in coverages] + [
         F.sum(F.col(f"olep_{c}") * ee).alias(f"olep_{c}") for c in coverages
     ]
@@ -286,9 +298,18 @@ def term_rollup(vehicles: DataFrame) -> DataFrame:
     """Exhibit 1 measures per term row: the greatest of each attribute, exposure and premium.
 
     Groups by the seven term keys, so vehicles of one term with different dates
-    give several rows; all measures come from one aggregation.
+    give several rows; all measures come from one aggregation. The vehicle count and the
+    territory of the term's lowest vehicle are then taken over the few rows of each term.
     """
-    return vehicles.groupBy(*TERM_KEYS).agg(*term_attributes(), *term_exposure_totals(), *term_earned_premium())
+    n = copies(vehicles)
+    rows = vehicles.groupBy(*TERM_KEYS).agg(
+        *term_attributes(), *term_exposure_totals(n), *term_earned_premium(n),
+        F.sum(n).alias("row_cnt"), F.min("veh_unit_pk").alias("lowest"), F.min_by("terrty_cd", "veh_unit_pk").alias("lowest_terr"),
+    )
+    term = Window.partitionBy("pol_pk")
+    return rows.withColumns({
+        "ppa_cnt": F.sum("row_cnt").over(term).cast("long"), "terr": F.min_by("lowest_terr", "lowest").over(term),
+    }).drop("row_cnt", "lowest", "lowest_terr")
 
 
 # Claim columns of Exhibit 1 that are always NULL there: (name, type).

@@ -42,16 +42,20 @@ def summarize(tests: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def mart_tests(exhibit1: DataFrame, exhibit2: DataFrame, names=("fct_freq_by_attributes", "fct_freq_lr_by_accqtr")) -> DataFrame:
-    """The declared tests of the two marts: keys not null, and one row per term and quarter."""
+    """The declared tests of the two marts: keys not null, and one row per term and quarter.
+
+    Each mart is read once: the rows of every key are counted, and all tests add up these counts.
+    """
     e1, e2 = names
-    return summarize(
-        [
-            (f"not_null_{e1}_pol_pk", not_null_failures(exhibit1, "pol_pk")),
-            (f"not_null_{e2}_pol_pk", not_null_failures(exhibit2, "pol_pk")),
-            (f"not_null_{e2}_yyyyqt", not_null_failures(exhibit2, "yyyyqt")),
-            (f"unique_combination_{e2}_pol_pk_yyyyqt", unique_failures(exhibit2, ["pol_pk", "yyyyqt"])),
-        ]
+    missing = lambda key: F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0))
+    terms = exhibit1.groupBy("pol_pk").agg(F.count(F.lit(1)).alias("n")).agg(missing("pol_pk").alias(f"not_null_{e1}_pol_pk"))
+    cells = exhibit2.groupBy("pol_pk", "yyyyqt").agg(F.count(F.lit(1)).alias("n")).agg(
+        missing("pol_pk").alias(f"not_null_{e2}_pol_pk"),
+        missing("yyyyqt").alias(f"not_null_{e2}_yyyyqt"),
+        F.count_if(F.col("n") > 1).alias(f"unique_combination_{e2}_pol_pk_yyyyqt"),
     )
+    rows = lambda counts: counts.select(F.inline(F.array(*(F.struct(F.lit(c).alias("test"), F.col(c).alias("failures")) for c in counts.columns))))
+    return rows(terms).union(rows(cells)).withColumn("passed", F.col("failures") == 0)
 
 
 def source_key_tests(pol_vehicle: DataFrame, pol_vehicleraw: DataFrame, pol_cvg: DataFrame, t_loss_reserve: DataFrame) -> DataFrame:
@@ -65,5 +69,3 @@ def source_key_tests(pol_vehicle: DataFrame, pol_vehicleraw: DataFrame, pol_cvg:
             ("unique_combination_pol_cvg_veh_unit_pk_cvg_cd", unique_failures(pol_cvg, ["veh_unit_pk", "cvg_cd"])),
         ]
     )
-
-

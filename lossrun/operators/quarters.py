@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, Settings
 from lossrun.functions import day_fraction, days_between, quarter_index
+from lossrun.operators.policy import copies
 
 
 def _quarter_of_index(idx):
@@ -75,16 +76,16 @@ def quarter_slices(vehicles: DataFrame, settings: Settings = DEFAULT) -> DataFra
 # ---------------------------------------------------------------- premium cells
 
 
-def _premium_cell_aggs(coverages: Sequence[str]) -> list:
-    aggs = []
+def _premium_cell_aggs(slices: DataFrame, coverages: Sequence[str]) -> list:
+    ee, aggs = F.col("ee") * copies(slices), []
     for cov in coverages:
         c = cov.lower()
         aggs += [
-            F.sum(F.when(F.col(f"anul_prmm_{c}") > 0, F.col("ee")).otherwise(F.lit(0).cast("decimal(7,4)")))
+            F.sum(F.when(F.col(f"anul_prmm_{c}") > 0, ee).otherwise(F.lit(0).cast("decimal(7,4)")))
             .cast("decimal(38,4)")
             .alias(f"ee_{cov}"),
-            F.sum(F.col(f"anul_prmm_{c}") * F.col("ee")).alias(f"ep_{cov}"),
-            F.sum(F.col(f"olep_{c}") * F.col("ee")).alias(f"olep_{cov}"),
+            F.sum(F.col(f"anul_prmm_{c}") * ee).alias(f"ep_{cov}"),
+            F.sum(F.col(f"olep_{c}") * ee).alias(f"olep_{cov}"),
         ]
     return aggs
 
@@ -97,7 +98,7 @@ def unpivot_accqtr_premium(slices: DataFrame, coverages: Sequence[str] = DEFAULT
     coverage, every coverage even when all zero.
     """
     keys = ["pol_num", "pol_pk", "yyyy", "yyyyqt"]
-    wide = slices.groupBy(*keys).agg(*_premium_cell_aggs(coverages))
+    wide = slices.groupBy(*keys).agg(*_premium_cell_aggs(slices, coverages))
     cells = F.array(
         *[
             F.struct(
@@ -125,7 +126,7 @@ def wide_quarter_premium(slices: DataFrame, coverages: Sequence[str] = DEFAULT.a
     Equal to unpivoting, re-totalling and pivoting back, without the seven-fold
     long table in between.
     """
-    return slices.groupBy("pol_pk", "yyyyqt").agg(*_premium_cell_aggs(coverages))
+    return slices.groupBy("pol_pk", "yyyyqt").agg(*_premium_cell_aggs(slices, coverages))
 
 
 # ---------------------------------------------------------------- combining with claims

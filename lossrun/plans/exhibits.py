@@ -23,6 +23,7 @@ from lossrun.operators import claims as C
 from lossrun.operators import policy as P
 from lossrun.operators import premium as M
 from lossrun.operators import quarters as Q
+from lossrun.runtime import stored
 from lossrun.sources import Sources
 
 EXHIBIT1_NAME = "fct_freq_by_attributes"
@@ -69,9 +70,26 @@ def vehicle_premium_rows(src: Sources, settings: Settings = DEFAULT) -> DataFram
     return P.term_exposure(M.residual_premium(M.annualize_premium(joined)))
 
 
-def vehicle_attribute_rows(src: Sources, settings: Settings = DEFAULT, with_anchor: bool = False) -> DataFrame:
-    """Vehicle premium rows joined to their business source, with recodes and term values."""
-    return P.vehicle_attributes(vehicle_premium_rows(src, settings), src.pol_vehicleraw, with_anchor=with_anchor)
+def vehicle_attribute_rows(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
+    """Vehicle premium rows with business source and rating recodes, each standing for ``copies`` rows."""
+    return P.vehicle_attributes(vehicle_premium_rows(src, settings), src.pol_vehicleraw)
+
+
+def term_vehicle_rows(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
+    """What the per-term values need of the vehicle attribute rows: keys, territory and ``copies``."""
+    return P.weigh_by_source(capped_vehicles(src, settings).select("veh_unit_pk", "pol_pk", "pol_num", "terrty_cd"), src.pol_vehicleraw)
+
+
+def vehicle_attributes_with_term_values(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
+    """Vehicle attribute rows, repeated as the raw vehicles are, with their term's count, territory and anchor flag.
+
+    The per-term summaries are written first, so that joining them back can split a
+    term or policy that holds very many rows.
+    """
+    rows = term_vehicle_rows(src, settings)
+    stats = stored(P.term_vehicle_stats(rows), "term_values")
+    anchors = stored(P.anchor_terms(rows), "anchor_terms")
+    return P.repeat_rows(P.with_anchor_flag(P.with_term_stats(vehicle_attribute_rows(src, settings), stats), anchors), "copies")
 
 
 # ---------------------------------------------------------------- Exhibit 1
@@ -115,6 +133,7 @@ def attached_claims(src: Sources, settings: Settings = DEFAULT, terms: DataFrame
 
 
 def quarter_slice_rows(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
+    """Quarter slices of the vehicle attribute rows, each standing for ``copies`` slices."""
     return Q.quarter_slices(vehicle_attribute_rows(src, settings), settings)
 
 

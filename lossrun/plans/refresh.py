@@ -1,8 +1,9 @@
 """The monthly full refresh: snapshot the sources, build and write both marts, test them.
 
-Every step replaces what it writes and reads nothing from earlier runs, so a
-retried or restarted run leaves the same marts. Exhibit 1 is read back from its
-written mart to build Exhibit 2, which cuts the lineage between the two.
+Every run writes to a folder of its own and reads nothing from earlier runs. Only when both
+marts are written and have passed their tests do readers switch to them, together; a run
+that stops or fails before leaves the last marts in place. Exhibit 1 is read back from
+its written mart to build Exhibit 2, which cuts the lineage between the two.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from lossrun.operators import quality
 from lossrun.plans import exhibits as X
 from lossrun.sources import Sources, write_mart
 from lossrun.sources import database as db
+from lossrun.sources import releases
 
 
 class MartTestFailure(RuntimeError):
@@ -29,6 +31,7 @@ class RefreshResult:
     mart_rows: dict[str, int]
     tests: list[tuple[str, int, bool]]
     snapshot: db.SnapshotReport
+    marts: dict[str, str]
 
 
 def build_and_write(
@@ -57,16 +60,19 @@ def run_mart_tests(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def refresh_once(
     spark: SparkSession, manifest: db.Manifest, run_dir: str, settings: Settings = DEFAULT, fail_on_test: bool = True
 ) -> RefreshResult:
-    report = db.snapshot(spark, manifest, f"{run_dir}/sources")
+    """One run under ``run_dir``; read its marts with ``sources.releases.read_released(spark, run_dir, name)``."""
+    version = releases.new_version(run_dir)
+    report = db.snapshot(spark, manifest, f"{version}/sources")
     missing = sorted((set(db.POLICY_TABLES) | {"t_loss_reserve"}) - set(report.copied))
     if missing:
         raise RuntimeError(f"snapshot incomplete, not building: {missing} ({report.skipped})")
-    paths = build_and_write(spark, f"{run_dir}/sources", f"{run_dir}/marts", f"{run_dir}/work", settings)
+    paths = build_and_write(spark, f"{version}/sources", f"{version}/marts", f"{version}/work", settings)
     tests = [(r["test"], r["failures"], r["passed"]) for r in run_mart_tests(spark, paths).collect()]
     if fail_on_test and not all(p for _, _, p in tests):
         raise MartTestFailure(f"mart tests failed: {[t for t in tests if not t[2]]}")
     rows = {name: spark.read.parquet(path).count() for name, path in paths.items()}
-    return RefreshResult(rows, tests, report)
+    releases.publish(spark, run_dir, paths)
+    return RefreshResult(rows, tests, report, paths)
 
 
 def with_retries(fn: Callable[[], RefreshResult], attempts: int = 3, delay_seconds: float = 300.0,

@@ -2,9 +2,9 @@
 
 A manifest names, per group, a connection and the tables to copy: each logical
 name maps to a table name, in which ``{prefix}`` is replaced by the manifest's
-prefix, or to a query starting with ``select`` that the database runs itself so
-only matching rows travel. Executors read JDBC sources in parallel key ranges
-and write parquet directly; no rows pass through the Spark driver.
+prefix, or to a query (``TableSpec.query``) that the database runs itself so only
+matching rows travel. Executors read JDBC sources in parallel ranges of a key, each with
+about as many rows, and write parquet directly; no rows pass through the Spark driver.
 
 A connection is a JDBC URL, or the path of a folder holding ``<table>.parquet``
 files (a lake that already holds the raw tables). In a query, ``{table:NAME}``
@@ -13,8 +13,9 @@ names table NAME in either kind of connection.
 
 from __future__ import annotations
 
+import decimal
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ _TABLE_REF = re.compile(r"\{table:([A-Za-z0-9_.]+)\}")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """One table to copy, with optional JDBC read partitioning.
+    """One table to copy, read from a database in ``num_partitions`` ranges of ``partition_column``.
 
     ``source`` is a table name, or with ``query`` a statement that the source runs.
     """
@@ -36,8 +37,6 @@ class TableSpec:
     source: str
     partition_column: str | None = None
     num_partitions: int = 1
-    lower_bound: int | None = None
-    upper_bound: int | None = None
     query: bool = False
 
     def resolved(self, prefix: str) -> str:
@@ -85,24 +84,30 @@ def read_spec(spark: SparkSession, connection: str, spec: TableSpec, prefix: str
             return spark.sql(text)
         return spark.read.parquet(f"{connection.rstrip('/')}/{text}.parquet")
     dbtable = f"({text}) src" if spec.query else text
-    reader = spark.read.format("jdbc").option("url", connection).option("dbtable", dbtable).options(**properties)
-    if spec.partition_column and spec.num_partitions > 1:
-        lower, upper = spec.lower_bound, spec.upper_bound
-        if lower is None or upper is None:
-            bounds = (
-                spark.read.format("jdbc").option("url", connection).options(**properties)
-                .option("dbtable", f"(select min({spec.partition_column}) lo, max({spec.partition_column}) hi from {dbtable}) b")
-                .load().first()
-            )
-            lower, upper = bounds[0], bounds[1]
-        if lower is not None and upper is not None:
-            reader = (
-                reader.option("partitionColumn", spec.partition_column)
-                .option("lowerBound", str(lower))
-                .option("upperBound", str(upper))
-                .option("numPartitions", str(spec.num_partitions))
-            )
-    return reader.load()
+    if not spec.partition_column or spec.num_partitions <= 1:
+        return spark.read.jdbc(connection, dbtable, properties=properties)
+    shares = spark.read.jdbc(connection, f"({quantile_query(spec.partition_column, dbtable, spec.num_partitions)}) shares", properties=properties)
+    starts = [row[0] for row in shares.collect()]
+    return spark.read.jdbc(connection, dbtable, predicates=range_predicates(spec.partition_column, starts), properties=properties)
+
+
+def quantile_query(column: str, table: str, parts: int) -> str:
+    """Query for the first key of each of ``parts`` shares with equally many rows."""
+    shares = f"select {column} as k, ntile({parts}) over (order by {column}) as part from {table} where {column} is not null"
+    return f"select min(k) as first_key from ({shares}) keys group by part"
+
+
+def range_predicates(column: str, starts: Sequence) -> list[str]:
+    """Conditions that share out all rows, NULL keys included, by ranges that begin at ``starts``.
+
+    A key that fills several shares is one range.
+    """
+    cuts = sorted(set(starts))[1:]
+    value = [str(c) if isinstance(c, (int, float, decimal.Decimal)) else "'" + str(c).replace("'", "''") + "'" for c in cuts]
+    if not value:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} and {column} < {high}" for low, high in zip(value, value[1:])]
+    return [f"{column} < {value[0]} or {column} is null", *between, f"{column} >= {value[-1]}"]
 
 
 def snapshot(
@@ -153,13 +158,16 @@ POLICY_TABLES = {
 }
 
 
-def claims_scope_query(settings: Settings = DEFAULT) -> str:
-    """Query for the reserve records in scope, from the start quarter's first month on."""
+# Key by which a table is read in parallel, and the number of ranges.
+RANGE_KEYS = {name: ("veh_unit_pk", 32) for name in POLICY_TABLES} | {"t_loss_reserve": ("clm_num", 32)}
+
+
+def claims_scope_query(settings: Settings = DEFAULT, table: str = "{prefix}t_loss_reserve") -> str:
+    """Query for the reserve records in scope: those that ``operators.claims.claim_scope_condition`` keeps."""
     text = lambda value: "'" + value.replace("'", "''") + "'"
-    year, quarter = divmod(settings.start_yyyyqt, 100)
     return (
-        f"select * from {{table:t_loss_reserve}} where prod_cd = {text(settings.claim_product)} "
-        f"and acc_mo >= {year * 100 + quarter * 3 - 2} and co_cd in ({', '.join(map(text, settings.claim_companies))}) "
+        f"select * from {{table:{table}}} where prod_cd = {text(settings.claim_product)} "
+        f"and acc_mo >= {settings.claims_first_month} and co_cd in ({', '.join(map(text, settings.claim_companies))}) "
         f"and policy_state = {text(settings.claim_state)} and prmy_acc_cause <> {text(settings.claim_excluded_cause)} "
         "and (void_flg is null or void_flg = 'N')"
     )
@@ -172,25 +180,30 @@ def default_manifest(
     claims_query: bool = False,
     partition_columns: Mapping[str, tuple[str, int]] | None = None,
     settings: Settings = DEFAULT,
+    table_names: Mapping[str, str] | None = None,
 ) -> Manifest:
     """The twelve sources: eleven from the policy warehouse, the reserve table from claims.
 
-    ``claims_query`` copies only reserve records in the scope of ``settings``, through a
-    query the database runs. ``partition_columns`` maps a name to (numeric column, partitions)
-    for parallel JDBC reads.
+    ``table_names`` gives the names that tables have in their database, schema included, where
+    they aren't ``{prefix}`` and the logical name. ``claims_query`` copies only reserve records
+    in the scope of ``settings``, through a query the database runs. ``partition_columns``
+    maps a name to (column, ranges) for parallel reads, in place of ``RANGE_KEYS``.
     """
-    parts = dict(partition_columns or {})
+    known = POLICY_TABLES | {"t_loss_reserve": "{prefix}t_loss_reserve"}
+    if unknown := sorted({*(table_names or {}), *(partition_columns or {})} - set(known)):
+        raise ValueError(f"unknown tables {unknown}; expected some of {sorted(known)}")
+    names, parts = known | dict(table_names or {}), RANGE_KEYS | dict(partition_columns or {})
+    policy = {name: TableSpec(names[name], *parts[name]) for name in POLICY_TABLES}
+    reserve = names["t_loss_reserve"]
+    claims = TableSpec(claims_scope_query(settings, reserve) if claims_query else reserve, *parts["t_loss_reserve"], query=claims_query)
+    return Manifest(prefix, {"policy": Group(policy_connection, policy), "claims": Group(claims_connection, {"t_loss_reserve": claims})})
 
-    def spec(name: str, source: str, query: bool = False) -> TableSpec:
-        col, n = parts.get(name, (None, 1))
-        return TableSpec(source, col, n, query=query)
 
-    policy = {n: spec(n, s) for n, s in POLICY_TABLES.items()}
-    claims = {"t_loss_reserve": spec("t_loss_reserve", claims_scope_query(settings) if claims_query else "{prefix}t_loss_reserve", claims_query)}
-    return Manifest(prefix, {"policy": Group(policy_connection, policy), "claims": Group(claims_connection, claims)})
+def typed(table: DataFrame, name: str) -> DataFrame:
+    """``table`` with the declared columns and types of the source ``name``."""
+    return table.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCES[name].fields])
 
 
 def typed_copy(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A snapshot table read back with the declared source types."""
-    df = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCES[name].fields])
+    return typed(spark.read.parquet(f"{out_dir.rstrip('/')}/{name}.parquet"), name)

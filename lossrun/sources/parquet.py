@@ -1,4 +1,4 @@
-"""Typed scans of the source folder and overwrite-in-place parquet marts."""
+"""Typed scans of the source folder, and parquet marts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.schemas import SOURCES
+from lossrun.sources import releases
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -65,14 +66,18 @@ class Sources:
         return [(tag, self[table], amount) for tag, table, amount in settings.premium_sources]
 
 
-def write_mart(df: DataFrame, out_dir: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Replace ``<out_dir>/<name>.parquet`` with ``df`` and return its path.
+def write_mart(df: DataFrame, out_dir: str, name: str) -> str:
+    """Write ``df`` to ``<out_dir>/<name>.parquet``, which must not exist yet, and return its path.
 
     The mart is a folder of part files that any parquet reader can open.
     """
     path = f"{out_dir.rstrip('/')}/{name}.parquet"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.parquet(path)
+    return path
+
+
+def replace_mart(df: DataFrame, marts_dir: str, name: str) -> str:
+    """Write ``df`` as the new version of a mart and switch readers to it once it is complete."""
+    path = write_mart(df, releases.new_version(marts_dir), name)
+    releases.publish(df.sparkSession, marts_dir, {name: path})
     return path

@@ -229,3 +229,26 @@ def test_payments_that_cancel_leave_nothing_paid(spark):
     )
     feature = C.claim_features(scoped).first()
     assert (feature["paid_loss"], feature["inc_loss"], feature["cwop_cnt"]) == (0.0, 0.0, 1)
+
+
+def test_repeated_raw_vehicle_is_a_weight(spark, tmp_path):
+    """Two million raw rows of one vehicle count two million times without being restored."""
+    from lossrun.plans import exhibits as X
+    from lossrun.sources import Sources
+
+    from tables import vehicle, write_sources
+
+    common = dict(pol_pk=1, pol_num="P1", pol_state_eff_dt=dt.date(2021, 1, 1), row_xptn_dt=dt.date(2021, 7, 1))
+    cover = {"cvg_cd": "BI", "full_term_prmm_total": 100.0, "cntrbt_to_prmm_flg": "Y"}
+    folder = write_sources(
+        spark, tmp_path, pol_vehicle=[vehicle(veh_unit_pk=k, **common) for k in (1, 2)], pol_cvg=[{"veh_unit_pk": k, **cover} for k in (1, 2)]
+    )
+    once = Sources(spark, folder)
+    raw = spark.range(2_000_000).selectExpr("1L as veh_unit_pk", "if(id % 4 = 0, 'eSales', 'Agent') as final_bus_src")
+    often = once.replaced("pol_vehicleraw", raw)
+    (one,), (many,) = X.exhibit_by_attributes(once).collect(), X.exhibit_by_attributes(often).collect()
+    assert (many.ppa_cnt, one.ppa_cnt) == (2_000_001, 2)
+    assert many.ee_total == one.ee_total / 2 * 2_000_001 and many.ep_bi == pytest.approx(one.ep_bi / 2 * 2_000_001)
+    cells, wider = ({r.yyyyqt: r for r in X.exhibit_by_accident_quarter(s).collect()} for s in (once, often))
+    assert {q: r.ee_BI for q, r in wider.items()} == {q: r.ee_BI / 2 * 2_000_001 for q, r in cells.items()}
+    assert X.vehicle_attribute_rows(often).count() == 3

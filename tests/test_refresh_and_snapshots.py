@@ -7,7 +7,7 @@ from lossrun.operators import quality
 from lossrun.plans import exhibits as X
 from lossrun.plans import refresh
 from lossrun.runtime import fresh_run_dir
-from lossrun.sources import Sources
+from lossrun.sources import Sources, releases, replace_mart
 from lossrun.sources import database as db
 
 
@@ -59,12 +59,29 @@ def test_refresh_writes_marts_and_is_repeatable(spark, odd):
         "fct_freq_by_attributes": X.exhibit_by_attributes(src).count(),
         "fct_freq_lr_by_accqtr": X.exhibit_by_accident_quarter(src).count(),
     }
-    marts = f"{run_dir}/marts"
-    before = spark.read.parquet(f"{marts}/fct_freq_lr_by_accqtr.parquet").select(F.sum("loss_BI")).first()[0]
+    total = lambda: releases.read_released(spark, run_dir, "fct_freq_lr_by_accqtr").select(F.sum("loss_BI")).first()[0]
+    before = total()
     second = refresh.monthly_refresh(spark, manifest, run_dir, attempts=1)
-    assert second.mart_rows == first.mart_rows
-    after = spark.read.parquet(f"{marts}/fct_freq_lr_by_accqtr.parquet").select(F.sum("loss_BI")).first()[0]
-    assert after == pytest.approx(before)
+    assert second.mart_rows == first.mart_rows and second.marts != first.marts
+    assert total() == pytest.approx(before)
+    # a run that stops before its marts have passed leaves the last ones current
+    with pytest.raises(refresh.MartTestFailure), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(refresh, "run_mart_tests", lambda *_: spark.createDataFrame([("some test", 1, False)], "test string, failures long, passed boolean"))
+        refresh.refresh_once(spark, manifest, run_dir)
+    assert releases.released(spark, run_dir) == second.marts
+
+
+def test_replaced_mart_switches_when_complete(spark, tmp_path):
+    folder = str(tmp_path / "marts")
+    assert releases.released(spark, folder) == {}
+    replace_mart(spark.range(3), folder, "a")
+    replace_mart(spark.range(5), folder, "b")
+    with pytest.raises(Exception, match="stopped"):
+        replace_mart(spark.range(9).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), folder, "a")
+    assert releases.read_released(spark, folder, "a").count() == 3
+    reading = releases.read_released(spark, folder, "a")
+    replace_mart(spark.range(4), folder, "a")
+    assert (reading.count(), releases.read_released(spark, folder, "a").count(), releases.read_released(spark, folder, "b").count()) == (3, 4, 5)
 
 
 def test_retries_then_gives_up():
