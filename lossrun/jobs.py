@@ -16,10 +16,10 @@ from lossrun.operators import claims as C
 from lossrun.operators import policy as P
 from lossrun.operators import premium as M
 from lossrun.operators import quality as Qc
-from lossrun.plans import development
+from lossrun.plans import comparison, development
 from lossrun.plans import diagnostics as D
 from lossrun.plans import exhibits as X
-from lossrun.plans import refresh
+from lossrun.plans import refresh, relativities
 from lossrun.plans import reports as R
 from lossrun.runtime import fresh_run_dir, job_dir
 from lossrun.sources import Sources, read_source, releases
@@ -321,6 +321,31 @@ def ultimate_loss_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     return development.ultimate_loss_ratio(_src(spark, source_dir))
 
 
+def calendar_year_loss_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Losses booked in each calendar year over the premium earned in it, per coverage."""
+    return development.calendar_year_loss_ratio(_src(spark, source_dir))
+
+
+def claim_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim features reported, closed, reopened and open per month and coverage, with their reserves."""
+    return development.claim_inventory(_src(spark, source_dir).t_loss_reserve)
+
+
+def rating_relativities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim frequency relativities of every rating attribute, all fitted together, per coverage."""
+    return relativities.rating_relativities(X.exhibit_by_accident_quarter(_src(spark, source_dir)))
+
+
+def valuation_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What moved per accident quarter and coverage between the previous and the current valuation."""
+    return comparison.valuation_movement(_src(spark, source_dir))
+
+
+def mart_comparison(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Values of Exhibit 2 that differ from the previous valuation, per column; each one is listed in a mart of ``out_dir``."""
+    return comparison.exhibit_comparison(_src(spark, source_dir), out_dir or job_dir(spark, "mart_comparison"))
+
+
 # ---------------------------------------------------------------- diagnostics
 
 

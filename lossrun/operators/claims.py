@@ -22,9 +22,13 @@ FEATURE_COLUMNS = FEATURE_KEYS + (
 def claim_scope_condition(settings: Settings = DEFAULT):
     """Row filter of in-scope reserve records; a NULL in a tested column fails it,
     except ``void_flg``, where NULL means not voided."""
+    return (F.col("acc_mo") >= settings.claims_first_month) & claim_kind_condition(settings)
+
+
+def claim_kind_condition(settings: Settings = DEFAULT):
+    """The part of the claims scope that does not depend on when the accident happened."""
     return (
         (F.col("prod_cd") == settings.claim_product)
-        & (F.col("acc_mo") >= settings.claims_first_month)
         & F.col("co_cd").isin(list(settings.claim_companies))
         & (F.col("policy_state") == settings.claim_state)
         & (F.col("prmy_acc_cause") != settings.claim_excluded_cause)
@@ -184,6 +188,15 @@ def unattached_features(features: DataFrame, terms: DataFrame, max_span_months:
     return repeat_rows(both, "_times").unionByName(features.where(F.col("pol_num").isNull()).select(*FEATURE_COLUMNS))
 
 
+def insured_records(records: DataFrame, vehicles: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
+    """Reserve records whose policy had a vehicle in force on the loss date, each once however many there were."""
+    losses = records.select("pol_num", "loss_dt").distinct()
+    keyed = keyed_features(losses).withColumn("month_key", F.explode(F.array(F.col("loss_month"), F.lit(ANY_MONTH))))
+    keys = term_month_keys(vehicles, max_span_months)
+    cond = _in_force(keyed, keys, ("pol_num",)) & (keyed["month_key"] == keys["loss_month"])
+    return records.join(keyed.join(keys, cond, "left_semi").select("pol_num", "loss_dt"), ["pol_num", "loss_dt"], "left_semi")
+
+
 def quarter_claims(attached: DataFrame) -> DataFrame:
     """Counts and losses per ``pol_pk, cvg, yyyyqt``; a feature on two term rows counts twice."""
     return attached.groupBy("pol_pk", "cvg", "yyyyqt").agg(

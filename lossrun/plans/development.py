@@ -15,7 +15,7 @@ from lossrun.functions import accident_quarter
 from lossrun.operators import claims as C
 from lossrun.operators.premium import exact_amount
 from lossrun.plans import exhibits as X
-from lossrun.plans.reports import loss_ratio_by_quarter, ratio
+from lossrun.plans.reports import exposure_by_calendar_year, loss_ratio_by_quarter, ratio
 from lossrun.sources import Sources
 
 
@@ -102,3 +102,51 @@ def ultimate_loss_ratio(src: Sources, settings: Settings = DEFAULT) -> DataFrame
         "yyyyqt", "cvg", "age", "ep", "olep", "loss", "to_ultimate", "ultimate_loss",
         ratio("ultimate_loss", "ep").alias("ultimate_loss_ratio"), ratio("ultimate_loss", "olep").alias("onlevel_ultimate_loss_ratio"),
     )
+
+
+def calendar_year_loss_ratio(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
+    """Losses booked in each calendar year, whenever the accident happened, over premium earned in it, per coverage.
+
+    A record counts if its policy had an active or expired vehicle term in force on the loss date.
+    """
+    years = exposure_by_calendar_year(X.quarter_premium_long(src, settings))
+    records = C.recode_claim_coverage(booked_before_valuation(src.t_loss_reserve, settings).where(C.claim_kind_condition(settings)))
+    vehicles = src.pol_vehicle.where(F.col("pol_stat").isin(list(settings.policy_statuses)))
+    booked = C.insured_records(records, vehicles).groupBy(F.expr("acctg_mo div 100").cast("int").alias("yyyy"), "cvg").agg(
+        F.sum(_incurred()).alias("incurred"), F.sum(_paid()).alias("paid")
+    )
+    amount = lambda c: F.coalesce(_cents(F.col(c)), F.lit(0.0)).alias(c)
+    rows = years.join(booked, ["yyyy", "cvg"], "left").select("yyyy", "cvg", "ep", "olep", amount("incurred"), amount("paid"))
+    return rows.withColumns({"loss_ratio": ratio("incurred", "ep"), "onlevel_loss_ratio": ratio("incurred", "olep")})
+
+
+def claim_inventory(reserves: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Claim features reported, closed, reopened and open at the end of every month, with what is reserved for them.
+
+    A feature is closed at a month's end if all its records of its latest month so far say
+    so. Each feature only adds to the months in which it changes; running sums over the
+    months then give the open ones.
+    """
+    booked = _scoped(booked_before_valuation(reserves, settings), settings)
+    months = booked.groupBy(*C.FEATURE_KEYS, "acctg_mo").agg(
+        F.min(F.coalesce(F.col("rsv_stat") == "CLOSE", F.lit(False))).alias("closed"), F.sum(exact_amount("reserve_change")).alias("reserve")
+    )
+    history = Window.partitionBy(*C.FEATURE_KEYS).orderBy("acctg_mo")
+    changes = months.withColumn("before", F.lag("closed").over(history)).groupBy("acctg_mo", "cvg").agg(
+        F.count_if(F.col("before").isNull()).alias("reported"),
+        F.count_if(F.col("closed") & ~F.coalesce("before", F.lit(False))).alias("closed"),
+        F.count_if(~F.col("closed") & F.col("before")).alias("reopened"),
+        F.sum("reserve").alias("reserve"),
+    )
+    first, last = settings.start_yyyyqt // 100 * 12, settings.valuation_date.year * 12 + settings.valuation_date.month - 2
+    coverages = F.array(*map(F.lit, settings.accident_quarter_coverages))
+    month = F.expr("cast(id div 12 * 100 + id % 12 + 1 as int)").alias("acctg_mo")
+    frame = reserves.sparkSession.range(first, last + 1).select(month, F.explode(coverages).alias("cvg"))
+    to_date = Window.partitionBy("cvg").orderBy("acctg_mo")
+    counts = ("reported", "closed", "reopened")
+    every = frame.join(changes, ["acctg_mo", "cvg"], "full_outer").na.fill(0, counts)
+    every = every.select(
+        "acctg_mo", "cvg", *counts, F.sum(F.col("reported") + F.col("reopened") - F.col("closed")).over(to_date).alias("open_cnt"),
+        F.coalesce(_cents(F.sum("reserve").over(to_date)), F.lit(0.0)).alias("outstanding"),
+    )
+    return every.where(F.col("acctg_mo") >= settings.start_yyyyqt // 100 * 100 + 1)
