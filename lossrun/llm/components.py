@@ -19,12 +19,13 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     nodes = scratch.write(edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct())
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        least = scratch.write(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")))  # written, so that the join can split hubs
         # each node and its neighbours hang on the smallest of them
         hung = both.join(least, "a").select(F.col("b").alias("x"), "least").union(least.select("a", "least"))
         new = scratch.write(hung.where("x <> least").select(F.greatest("x", "least").alias("a"), F.least("x", "least").alias("b")).distinct())
         same = new.count() == edges.count() and new.join(edges, ["a", "b"], "left_anti").isEmpty()
         scratch.drop(edges)
+        scratch.drop(least)
         edges = new
         if same:
             break

@@ -10,9 +10,9 @@ totals pass through the driver in each step.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,27 +23,48 @@ DOMAINS = ("low", "high", "toxic")
 TARGETS = {"low": 0.3, "high": 0.7, "toxic": 0.0}
 
 
-def domain_model(documents: DataFrame, labels: DataFrame, rows: int = 20000, vocabulary: int = 1 << 16) -> PipelineModel:
+def telling_words(words: DataFrame, most: int) -> list[str]:
+    """The ``most`` words whose texts are spread over the domains least like all texts are.
+
+    Every word of ``words`` (columns ``domain`` and ``words``) takes part. Misses of the
+    expected number of texts are squared and set against it; the added 5 holds back rare words.
+    """
+    texts = {r.domain: r["count"] for r in words.groupBy("domain").count().collect()}
+    held = words.select("domain", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    counted = held.agg(F.count(F.lit(1)).alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{d:.0f}") for d in texts))
+    expected = {d: F.col("n") * (n / sum(texts.values())) for d, n in texts.items()}
+    telling = sum(((F.col(f"n{d:.0f}") - x) ** 2 / (x + 5) for d, x in expected.items()), F.lit(0.0))
+    return [r.word for r in counted.orderBy(telling.desc(), "word").limit(most).select("word").collect()]
+
+
+def domain_model(documents: DataFrame, labels: DataFrame, rows: int = 20000, vocabulary: int = 1 << 14) -> PipelineModel | list[float]:
     """Train the domain classifier on at most ``rows`` labelled documents, picked by a hash of their id.
 
-    Features are the ``vocabulary`` most frequent words; the penalty leaves only telling ones.
-    ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0 or 1). Rows with a null label or text are not used.
+    Features are the ``vocabulary`` most telling words. ``labels`` has ``doc_id``, ``quality``
+    and ``toxic`` (0 or 1). Rows with a null label or text are not used. Where the labelled
+    texts have fewer than two domains, or no words, the model is each domain's share of them.
     """
     domain = F.when(F.col("toxic") == 1, 2.0).when(F.col("quality") == 1, 1.0).when(F.col("quality") == 0, 0.0)
     known = labels.select("doc_id", domain.alias("domain")).dropna().dropDuplicates(["doc_id"])
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = Scratch(documents.sparkSession).write(documents.select("doc_id", "text").dropna().join(picked, "doc_id").select("text", "domain"))
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s\p{Punct}\d]+"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=5.0, binary=True),
-        LogisticRegression(labelCol="domain", probabilityCol="probability", maxIter=40, regParam=0.0005, elasticNetParam=1.0),
-    ]).fit(sample)
-
-
-def domain_posteriors(documents: DataFrame, model: PipelineModel) -> DataFrame:
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s\p{Punct}\d]+")
+    scratch = Scratch(documents.sparkSession)
+    sample = scratch.write(tokenizer.transform(documents.select("doc_id", "text").dropna().join(picked, "doc_id").select("text", "domain")).drop("text"))
+    words = telling_words(sample, vocabulary)
+    texts = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
+    if len(texts) < 2 or not words:
+        return [texts.get(float(i), 0) / max(1, sum(texts.values())) for i in range(len(DOMAINS))]
+    counts = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="features").setBinary(True)
+    classifier = LogisticRegression(labelCol="domain", probabilityCol="probability", maxIter=40, regParam=0.0005, elasticNetParam=1.0)
+    model = PipelineModel([tokenizer, counts, classifier.fit(counts.transform(sample))])
+    scratch.drop(sample)
+    return model
+
+
+def domain_posteriors(documents: DataFrame, model: PipelineModel | list[float]) -> DataFrame:
     """``doc_id, n_tokens`` (words) and the probability of each domain, in the order of ``DOMAINS``."""
-    scored = model.transform(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    share = vector_to_array("probability")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    scored, share = (texts, F.array(*map(F.lit, model))) if isinstance(model, list) else (model.transform(texts), vector_to_array("probability"))
     return scored.select(
         "doc_id", F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long").alias("n_tokens"), share.alias("p")
     ).select("doc_id", "n_tokens", *(F.coalesce(F.get("p", F.lit(i)), F.lit(0.0)).alias(f"p_{name}") for i, name in enumerate(DOMAINS)))

@@ -192,16 +192,19 @@ def near_duplicate_groups(documents: DataFrame, length: int = 5, percent: int =
     scratch = Scratch(documents.sparkSession)
     texts = documents.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
     described = scratch.write(texts.mapInArrow(_describe(length, percent), "id long, n long, name long, sketch binary, keys array<long>"))
-    named = described.where("n > 0").groupBy("name").agg(F.min("id").alias("id"))  # equal sets are one node
+    named = scratch.write(described.where("n > 0").groupBy("name").agg(F.min("id").alias("id")))  # equal sets are one node
     nodes = described.join(named.select("id"), "id", "left_semi")
 
     # regions of two nodes or more; of regions with the same members one is enough
     keyed = scratch.write(nodes.select("id", F.col("n").cast("int").alias("n"), F.explode("keys").alias("region")))
-    regions = keyed.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
-    regions = regions.where(f"size > 1 and (size > 2 or 100 * least >= {percent} * most)")  # a lone pair of too different sizes has no link
-    regions = regions.groupBy("members", "size").agg(F.min("region").alias("region")).select("region", "size")
-    placed = scratch.write(keyed.drop("n").join(regions, "region"))
+    shared = scratch.write(keyed.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    found = scratch.write(keyed.join(shared, "region"))
     scratch.drop(keyed)
+    scratch.drop(shared)
+    regions = found.groupBy("region", "size").agg(F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
+    regions = regions.where(f"size > 2 or 100 * least >= {percent} * most")  # a lone pair of too different sizes has no link
+    regions = scratch.write(regions.groupBy("members", "size").agg(F.min("region").alias("region")).select("region"))
+    placed = found.drop("n").join(regions, "region")
 
     # a node of a large region goes to every pair of cells that has its own
     cells = f"cast(ceil(size / {CELL}) as int)"
@@ -210,6 +213,7 @@ def near_duplicate_groups(documents: DataFrame, length: int = 5, percent: int =
     members = scratch.write(members.select(
         "region", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "id", "n", "cell", "sketch", "size"
     ))
+    scratch.drop(found)
     links, groups = None, None
     for stars in (True, False):
         # the first pass has settled regions of two

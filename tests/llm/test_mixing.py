@@ -47,3 +47,13 @@ def test_targets_out_of_reach(spark):
 def test_empty(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, rate string")
     assert mixing_rates(empty, empty, spark.createDataFrame([], "doc_id long, quality int, toxic int")).count() == 0
+
+
+def test_few_labels(spark):
+    rows = [(i, f"word{i % 3} and more", "x") for i in range(30)] + [(30, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, words string")
+    for labels in ([], [(1, 1, 0)], [(1, 1, 0), (2, 0, 0), (3, 0, 1)], [(1, None, None)], [(30, 1, 0)]):
+        table = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+        got = mixing_rates(documents, documents, table).collect()
+        assert len(got) == 31 and all(r.rate >= 0 for r in got)
+    assert all(r.rate == 1 for r in mixing_rates(documents, documents, table.limit(0)).collect())
