@@ -42,9 +42,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, and add the ``rate`` at which to use each other one."""
+    """Drop documents that are more likely toxic than not, and add the ``rate`` at which to use each other one, in place of any old one."""
     rates = mixing_rates(docs, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(rates.where("p_toxic <= 0.5").select("doc_id", "rate"), "doc_id")
+    return docs.drop("rate").join(rates.where("p_toxic <= 0.5").select("doc_id", "rate"), "doc_id")
 
 
 STAGES = [

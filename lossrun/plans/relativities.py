@@ -59,7 +59,7 @@ def rating_relativities(exhibit2: DataFrame, attributes: tuple[str, ...] = ATTRI
     rows = unpivot_exhibit2(exhibit2, keep=attributes).where("ee > 0")
     cells = rows.groupBy("cvg", *attributes).agg(F.sum("ee").cast("decimal(38,4)").alias("ee"), F.sum("rpt_cnt").cast("long").alias("rpt_cnt"))
 
-    def fit(key, cells: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         return fit_relativities(cells, attributes).assign(cvg=key[0])[["cvg", "attribute", "level", "ee", "rpt_cnt", "base_frequency", "relativity"]]
 
     return cells.groupBy("cvg").applyInPandas(fit, "cvg string, attribute string, level string, ee decimal(38,4), rpt_cnt long, base_frequency double, relativity double")
