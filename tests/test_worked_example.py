@@ -87,3 +87,60 @@ def test_closed_only_counts(spark, example):
     assert rows["K2"].cwop_cnt == 0
     default = {r.clm_num: r for r in jobs.claim_features(spark, example).collect()}
     assert default["K2"].close_cnt == 1 and default["K2"].cwop_cnt == 1
+
+
+def test_summaries_of_both_exhibits(spark, example):
+    (agency,) = jobs.exposure_by_agency(spark, example).collect()
+    assert (agency.agency, agency.term_rows, agency.terms, agency.ee_total) == ("Test Agency", 1, 1, Decimal("0.99454"))
+    assert (agency.ep_total, agency.olep_total) == pytest.approx((621.5875, 596.724))
+    quarters = {(r.yyyyqt, r.cvg): r for r in jobs.claim_frequency_by_quarter(spark, example).collect()}
+    bi, coll = quarters[202002, "BI"], quarters[202002, "COLL"]
+    assert (bi.rpt_cnt, bi.rptxcwop, coll.rpt_cnt, coll.rptxcwop) == (1, 1, 1, 0)
+    assert (bi.frequency, coll.frequency, coll.frequency_x_cwop) == pytest.approx((1 / 0.4972, 1 / 0.2486, 0.0))
+    assert quarters[202002, "PD"].frequency is None
+    limits = {r.cvg: r for r in jobs.frequency_by_bi_limit(spark, example).collect()}
+    assert (limits["BI"].bi_lmt, limits["BI"].terms, limits["BI"].ee, limits["BI"].rpt_cnt) == ("C Medium", 1, Decimal("0.9946"), 1)
+    territories = {r.cvg: r for r in jobs.loss_ratio_by_territory(spark, example).collect()}
+    assert (territories["BI"].terr, territories["BI"].loss) == ("10", 1550.0)
+    assert territories["BI"].loss_ratio == pytest.approx(1550 / 397.84)
+
+
+def test_earned_by_term_and_slice_days(spark, example):
+    (term,) = jobs.earned_by_term(spark, example).collect()
+    assert (term.ee_total, term.ee_coll, term.ee_pd) == (Decimal("0.99454"), Decimal("0.49727"), None)
+    assert (term.ep_bi, term.ep_coll) == pytest.approx((397.816, 198.908))
+    days = sorted(tuple(r) for r in jobs.slice_day_reconciliation(spark, example).collect())
+    assert days == [(11, 1, 182, 182, 3), (12, 1, 182, 182, 3)]
+
+
+def test_losses_are_followed_to_the_exhibit(spark, example):
+    rows = {r.cvg: tuple(r)[1:] for r in jobs.loss_conservation(spark, example).collect()}
+    # K1 counts, K3 fell on the expiry date
+    assert rows["BI"] == (2, 2549.0, 1, 1550.0, 1, 999.0, 1550.0) and rows["COLL"] == (1, 800.0, 1, 800.0, 0, 0.0, 800.0)
+    assert rows["PD"] == (0, 0.0, 0, 0.0, 0, 0.0, 0.0)
+
+
+def test_claim_of_a_quarter_without_exposure(spark, tmp_path):
+    source = write_sources(
+        spark, tmp_path,
+        pol_vehicle=[vehicle(veh_unit_pk=1, pol_pk=1, pol_num="P1", pol_state_eff_dt=D(2021, 1, 1), row_xptn_dt=D(2021, 4, 1))],
+        t_loss_reserve=[claim(pol_num="P1", clm_num=c, loss_dt=D(2021, 3, 30), acc_mo=m, loss_paid=5.0) for c, m in (("A", 202103), ("B", 202104))],
+    )
+    (lost,) = jobs.claims_without_exposure(spark, source).collect()
+    assert (lost.pol_pk, lost.cvg, lost.yyyyqt, lost.rpt_cnt, lost.incurred) == (1, "BI", 202102, 1, 5.0)
+
+
+def test_onlevel_premium_steps_and_claims_scope(spark, tmp_path):
+    amounts = lambda *values: [{"veh_unit_pk": 1, "totprem": v} for v in values]
+    reasons = [{}, {"prod_cd": "HO"}, {"co_cd": "OTHER"}, {"policy_state": "NY"}, {"prmy_acc_cause": "rent"}, {"void_flg": "Y"}, {"acc_mo": 201812}, {"acc_mo": None}]
+    source = write_sources(
+        spark, tmp_path, premium_bi=amounts(10.0, None, 5.0), premium_umbi=amounts(3.0), premium_umpd=amounts(4.0),
+        premium_total_veh=[{"veh_unit_pk": 1, "total": 50.0}],
+        t_loss_reserve=[claim(pol_num="P1", clm_num=f"K{i}", loss_dt=D(2021, 1, 1), **r) for i, r in enumerate(reasons)],
+    )
+    staged = {(r.cvg, r.veh_unit_pk): r.ol_prmm for r in jobs.staged_onlevel_premium(spark, source).collect()}
+    assert staged == {("BI", 1): 15.0, ("UMBI", 1): 3.0, ("UMPD", 1): 4.0, ("TOTAL_VEH", 1): 50.0}
+    assert {r.cvg: r.ol_prmm for r in jobs.onlevel_premium_by_coverage(spark, source).collect()} == {"BI": 15.0, "UM": 7.0, "TOTAL": 50.0}
+    (wide,) = jobs.onlevel_premium_wide(spark, source).collect()
+    assert (wide.olep_bi, wide.olep_um, wide.olep_pd, wide.olep_total, wide.olep_other) == (15.0, 7.0, 0.0, 50.0, 28.0)
+    assert [r.clm_num for r in jobs.scoped_claims(spark, source).collect()] == ["K0"]
