@@ -465,16 +465,23 @@ def _reserve_files(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/t_loss_reserve.parque[t]"  # a streamed file needs a pattern; this one has a single match
 
 
-def reserve_stream_claim_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Claim features maintained by a stream over the reserve files, after all have arrived."""
-    state = fresh_run_dir(spark, "reserve_stream_claim_features")
+def reserve_stream_claim_features(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Claim features maintained by a stream over the reserve files, after all have arrived.
+
+    With the ``state_dir`` of an earlier run only files that arrived since are read.
+    """
+    state = state_dir or fresh_run_dir(spark, "reserve_stream_claim_features")
     streams.maintain_claim_features(spark, _reserve_files(source_dir), state)
     return streams.published_claim_features(spark, state)
 
 
-def reserve_stream_quarter_claims(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Claim cells maintained by a stream over the reserve files against fixed policy terms."""
-    state = fresh_run_dir(spark, "reserve_stream_quarter_claims")
+def reserve_stream_quarter_claims(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Claim cells maintained by a stream over the reserve files against fixed policy terms.
+
+    With the ``state_dir`` of an earlier run only files that arrived since are read, and
+    the terms stay those of the first run.
+    """
+    state = state_dir or fresh_run_dir(spark, "reserve_stream_quarter_claims")
     terms = X.term_rows(_src(spark, source_dir))
     streams.maintain_quarter_claims(spark, _reserve_files(source_dir), terms, state)
     return streams.published_quarter_claims(spark, state)

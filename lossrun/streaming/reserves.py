@@ -3,31 +3,37 @@
 Reserve records land as parquet files in a folder. A Structured Streaming query
 applies the claims scope to each arriving row and keeps running per-feature
 sums in Spark's state store, so a feature whose records arrive months apart is
-updated in place. Each micro-batch publishes the features it changed as one
-epoch folder of an append-only log; the current table is the latest row of each
-feature in the log. Progress lives in a checkpoint, and a replayed batch
-overwrites its own epoch folder, so a stop and restart at any point neither
-loses nor double-counts a row.
-
-For claim cells, each batch also writes the change it makes to every cell: the
-attached contribution of each changed feature, minus that of its previous
-version. A cell is the sum of its changes.
+updated in place.
+
+The published tables lie in one bucket per accident quarter. A micro-batch reads
+and rewrites only the quarters that it changes: changed features replace their
+earlier versions, and the quarter's cells are added up anew from its features.
+All buckets of a batch are switched at once, so a reader sees a batch whole or
+not at all. Doing a batch again gives the same tables; together with the stream's
+checkpoint this means that a stop at any point neither loses nor double-counts a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lossrun.config import DEFAULT, Settings
+from lossrun.functions.dates import accident_quarter
 from lossrun.operators import claims as C
 from lossrun.schemas import T_LOSS_RESERVE
+from lossrun.sources import releases
 
 MEASURES = ("feature_cnt", "close_cnt", "inc_loss", "paid_loss")
-CELL_KEYS = ("pol_pk", "cvg", "yyyyqt")
+
+SCHEMAS = {
+    "features": "pol_num string, clm_num string, acc_mo int, loss_dt date, cvg string, feature_cnt bigint, "
+    "close_cnt bigint, inc_loss double, paid_loss double, yyyyqt int",
+    "cells": "pol_pk bigint, cvg string, yyyyqt int, rpt_cnt bigint, rptxcwop bigint, incurred double, paid double",
+}
 
 
 def feature_updates(spark: SparkSession, reserve_files: str, settings: Settings = DEFAULT,
@@ -45,41 +51,53 @@ def feature_updates(spark: SparkSession, reserve_files: str, settings: Settings
     )
 
 
-def _log(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def replace_features(current: DataFrame, changed: DataFrame) -> DataFrame:
+    """``current`` with each feature of ``changed`` added, or put in place of its earlier version."""
+    versions = current.withColumn("is_new", F.lit(False)).unionByName(changed.withColumn("is_new", F.lit(True)))
+    latest = versions.groupBy(*C.FEATURE_KEYS, "yyyyqt").agg(F.max_by(F.struct(*MEASURES), "is_new").alias("m"))
+    return latest.select(*C.FEATURE_KEYS, "m.*", "yyyyqt")
 
 
-def latest_features(log: DataFrame) -> DataFrame:
-    """The newest version of each feature in a feature log with an ``epoch`` column."""
-    latest = log.groupBy(*C.FEATURE_KEYS).agg(
-        F.max_by(F.struct(*MEASURES), F.col("epoch")).alias("m")
-    )
-    return C.claim_flags(latest.select(*C.FEATURE_KEYS, *[F.col(f"m.{c}").alias(c) for c in MEASURES])).select(
-        *C.FEATURE_COLUMNS
-    )
+class QuarterBuckets:
+    """The published tables of a state folder, as one run of the stream reads and replaces them.
 
+    A bucket that this run wrote is deleted one batch after it was replaced, which leaves
+    readers that time to finish. Buckets of earlier runs stay until the user deletes them.
+    """
 
-FEATURE_SCHEMA = (
-    "pol_num string, clm_num string, acc_mo int, loss_dt date, cvg string, feature_cnt bigint, "
-    "close_cnt bigint, inc_loss double, paid_loss double, rpt_cnt int, cwop_cnt int"
-)
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.state_dir = spark, state_dir
+        self.paths = releases.released(spark, state_dir)
+        self.written: set[str] = set()
+        self.replaced: list[str] = []
 
+    def read(self, table: str, quarters: list[int] | None = None) -> DataFrame:
+        """One table, or its buckets of ``quarters``; empty where nothing is published."""
+        names = [n for n in self.paths if n.startswith(f"{table}/")] if quarters is None else [f"{table}/{q}" for q in quarters]
+        paths = [self.paths[n] for n in names if n in self.paths]
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths) if paths else self.spark.createDataFrame([], SCHEMAS[table])
 
-def published_claim_features(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current claim feature table of a stream's state folder."""
-    log = _log(spark, f"{state_dir}/features")
-    if log is None:
-        return spark.createDataFrame([], FEATURE_SCHEMA)
-    return latest_features(log)
+    def write(self, table: str, rows: DataFrame, version: str) -> tuple[DataFrame, dict[str, str]]:
+        """Write new buckets beside the published ones; returns their rows and where each lies."""
+        path = f"{version}/{table}"
+        rows.withColumn("bucket", F.col("yyyyqt")).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        written = self.spark.read.schema(f"{SCHEMAS[table]}, bucket int").parquet(path)
+        buckets = {f"{table}/{r.bucket}": f"{path}/bucket={r.bucket}" for r in written.select("bucket").distinct().collect()}
+        return written.drop("bucket"), buckets
 
+    def publish(self, buckets: dict[str, str]) -> None:
+        """Switch readers to new buckets, all at once."""
+        releases.publish(self.spark, self.state_dir, buckets)
+        for path in self.replaced:
+            self.delete(path)
+        self.replaced = [self.paths[n] for n in buckets if self.paths.get(n) in self.written]
+        self.paths |= buckets
+        self.written |= set(buckets.values())
 
-def _write_features(batch: DataFrame, state_dir: str, epoch_id: int) -> str:
-    path = f"{state_dir}/features/epoch={epoch_id}"
-    batch.select(*C.FEATURE_KEYS, *MEASURES).write.mode("overwrite").parquet(path)
-    return path
+    def delete(self, path: str) -> None:
+        """Delete a folder that this run wrote."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @dataclass
@@ -90,99 +108,70 @@ class StreamRun:
     batches: int
 
 
-def _run(query_builder, state_dir: str, foreach) -> StreamRun:
+def _maintain(updates: DataFrame, buckets: QuarterBuckets, cells: Callable[[DataFrame], DataFrame] | None = None) -> StreamRun:
+    """Publish what each batch of ``updates`` changes: features, and the cells made from them."""
     seen = []
 
-    def on_batch(df, epoch_id):
-        foreach(df, epoch_id)
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        version = releases.new_version(buckets.state_dir)
+        changed, new = buckets.write("features", batch.withColumn("yyyyqt", accident_quarter("acc_mo")), f"{version}/changes")
+        quarters = sorted(int(name.split("/")[1]) for name in new)
+        if quarters:
+            features, new = buckets.write("features", replace_features(buckets.read("features", quarters), changed), version)
+            if cells:
+                new |= buckets.write("cells", cells(features), version)[1]
+            buckets.publish(new)
+        buckets.delete(f"{version}/changes")
         seen.append(epoch_id)
 
     query = (
-        query_builder.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{buckets.state_dir}/checkpoint")
         .foreachBatch(on_batch)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return StreamRun(state_dir, len(seen))
+    return StreamRun(buckets.state_dir, len(seen))
 
 
 def maintain_claim_features(spark: SparkSession, reserve_files: str, state_dir: str, settings: Settings = DEFAULT,
                             max_files_per_trigger: int | None = None) -> StreamRun:
-    """Process every reserve file not yet seen, publishing changed features per batch."""
+    """Process every reserve file not yet seen, publishing the feature table after each batch."""
     updates = feature_updates(spark, reserve_files, settings, max_files_per_trigger)
+    return _maintain(updates, QuarterBuckets(spark, state_dir))
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        _write_features(batch, state_dir, epoch_id)
 
-    return _run(updates, state_dir, publish)
+def published_claim_features(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current claim feature table of a stream's state folder."""
+    return C.claim_flags(QuarterBuckets(spark, state_dir).read("features")).select(*C.FEATURE_COLUMNS)
 
 
 def fixed_terms(spark: SparkSession, terms: DataFrame, state_dir: str) -> DataFrame:
-    """The term rows claims attach to, written once into the state folder and reused on restart."""
-    path = f"{state_dir}/terms"
-    existing = _log(spark, path)
-    if existing is not None:
-        return existing
-    terms.select("pol_num", "pol_pk", "pol_state_eff_dt", "row_xptn_dt").write.mode("overwrite").parquet(path)
+    """The term rows claims attach to, written once into the state folder and reused on restart.
+
+    They count only once they are published, so a run that stopped while writing them writes them anew.
+    """
+    path = releases.released(spark, state_dir).get("terms")
+    if path is None:
+        path = f"{releases.new_version(state_dir)}/terms"
+        terms.select("pol_num", "pol_pk", "pol_state_eff_dt", "row_xptn_dt").write.parquet(path)
+        releases.publish(spark, state_dir, {"terms": path})
     return spark.read.parquet(path)
 
 
-def _signed_cells(features: DataFrame, terms: DataFrame, sign: int) -> DataFrame:
-    attached = C.attach_claims_to_terms(C.claim_flags(features), terms)
-    s = F.lit(sign)
-    return attached.select(
-        *CELL_KEYS,
-        (s * F.col("rpt_cnt")).cast("long").alias("rpt_cnt"),
-        (s * (F.col("rpt_cnt") - F.col("cwop_cnt"))).cast("long").alias("rptxcwop"),
-        (s * F.col("inc_loss")).alias("incurred"),
-        (s * F.col("paid_loss")).alias("paid"),
-    )
-
-
 def maintain_quarter_claims(spark: SparkSession, reserve_files: str, terms: DataFrame, state_dir: str,
                             settings: Settings = DEFAULT, max_files_per_trigger: int | None = None) -> StreamRun:
-    """Process every reserve file not yet seen, publishing per-batch changes of the claim cells."""
+    """Process every reserve file not yet seen, publishing features and claim cells after each batch."""
     term_rows = fixed_terms(spark, terms, state_dir)
     updates = feature_updates(spark, reserve_files, settings, max_files_per_trigger)
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        current = spark.read.parquet(_write_features(batch, state_dir, epoch_id))
-        changed = current.where(F.col("pol_num").isNotNull())
-        log = _log(spark, f"{state_dir}/features")
-        parts = [_signed_cells(changed, term_rows, 1)]
-        if log is not None:
-            before = log.where(F.col("epoch") < epoch_id).join(
-                changed.select(*C.FEATURE_KEYS), list(C.FEATURE_KEYS), "left_semi"
-            )
-            previous = before.groupBy(*C.FEATURE_KEYS).agg(F.max_by(F.struct(*MEASURES), F.col("epoch")).alias("m"))
-            previous = previous.select(*C.FEATURE_KEYS, *[F.col(f"m.{c}").alias(c) for c in MEASURES])
-            parts.append(_signed_cells(previous, term_rows, -1))
-        deltas = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        (
-            deltas.groupBy(*CELL_KEYS)
-            .agg(*[F.sum(c).alias(c) for c in ("rpt_cnt", "rptxcwop", "incurred", "paid")])
-            .write.mode("overwrite")
-            .parquet(f"{state_dir}/cells/epoch={epoch_id}")
-        )
-
-    return _run(updates, state_dir, publish)
+    def cells(features: DataFrame) -> DataFrame:
+        return C.quarter_claims(C.attach_claims_to_terms(C.claim_flags(features), term_rows))
+
+    return _maintain(updates, QuarterBuckets(spark, state_dir), cells)
 
 
 def published_quarter_claims(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current claim cells of a stream's state folder: the sum of each cell's changes."""
-    log = _log(spark, f"{state_dir}/cells")
-    schema = "pol_pk bigint, cvg string, yyyyqt int, rpt_cnt bigint, rptxcwop bigint, incurred double, paid double"
-    if log is None:
-        return spark.createDataFrame([], schema)
-    return (
-        log.groupBy(*CELL_KEYS)
-        .agg(
-            F.sum("rpt_cnt").cast("long").alias("rpt_cnt"),
-            F.sum("rptxcwop").cast("long").alias("rptxcwop"),
-            F.sum("incurred").alias("incurred"),
-            F.sum("paid").alias("paid"),
-        )
-        .where(F.col("rpt_cnt") != 0)
-    )
+    """The current claim cells of a stream's state folder."""
+    return QuarterBuckets(spark, state_dir).read("cells")
