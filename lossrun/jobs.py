@@ -19,7 +19,7 @@ from lossrun.operators import quality as Qc
 from lossrun.plans import comparison, development
 from lossrun.plans import diagnostics as D
 from lossrun.plans import exhibits as X
-from lossrun.plans import refresh, relativities
+from lossrun.plans import pricing, record_fates, refresh, relativities
 from lossrun.plans import reports as R
 from lossrun.runtime import fresh_run_dir, job_dir
 from lossrun.sources import Sources, read_source, releases
@@ -346,9 +346,29 @@ def mart_comparison(spark: SparkSession, source_dir: str, out_dir: str | None =
     return comparison.exhibit_comparison(_src(spark, source_dir), out_dir or job_dir(spark, "mart_comparison"))
 
 
+def rate_indication(spark: SparkSession, source_dir: str) -> DataFrame:
+    """By how much the rates of each coverage should change."""
+    return pricing.rate_indication(_src(spark, source_dir))
+
+
+def premium_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Losses in ten bands of equal exposure, from the cheapest risks to the dearest, per coverage."""
+    return pricing.premium_lift(X.exhibit_by_accident_quarter(_src(spark, source_dir)))
+
+
+def frequency_by_claim_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim frequency and loss ratio by number of claims in the three years before the term, per coverage."""
+    return pricing.frequency_by_claim_history(_src(spark, source_dir))
+
+
 # ---------------------------------------------------------------- diagnostics
 
 
+def reserve_record_fates(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What keeps reserve records out of Exhibit 2, or how often they count; the lost ones are listed in a mart of ``out_dir``."""
+    return record_fates.reserve_record_fates(_src(spark, source_dir), out_dir or job_dir(spark, "reserve_record_fates"))
+
+
 def multi_row_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policy terms that Exhibit 1 splits into several rows."""
     return D.multi_row_terms(X.term_rows(_src(spark, source_dir)))

@@ -188,6 +188,14 @@ def unattached_features(features: DataFrame, terms: DataFrame, max_span_months:
     return repeat_rows(both, "_times").unionByName(features.where(F.col("pol_num").isNull()).select(*FEATURE_COLUMNS))
 
 
+def terms_in_force(losses: DataFrame, terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
+    """Each row of ``losses`` (with ``pol_num`` and ``loss_dt``) once per term row in force, with its ``pol_pk``."""
+    keyed = keyed_features(losses).withColumn("month_key", F.explode(F.array(F.col("loss_month"), F.lit(ANY_MONTH))))
+    keys = term_month_keys(terms, max_span_months)
+    cond = _in_force(keyed, keys, ("pol_num",)) & (keyed["month_key"] == keys["loss_month"])
+    return keyed.join(keys, cond).select(*[keyed[c] for c in losses.columns], keys["pol_pk"])
+
+
 def insured_records(records: DataFrame, vehicles: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
     """Reserve records whose policy had a vehicle in force on the loss date, each once however many there were."""
     losses = records.select("pol_num", "loss_dt").distinct()
