@@ -4,8 +4,8 @@ The index stores where each selected term stands in the documents. A benchmark p
 looked up by its two rarest terms: their position lists, shifted by the terms' offsets
 in the phrase, are intersected, and only the documents left are compared word by word.
 Which terms are rare is counted over the whole corpus. Reworded passages are found by
-proximity: an item's rarest terms standing close together, in any order. Everything is
-a Spark expression.
+proximity: most of a passage's rarest terms standing close together, in any order.
+Everything is a Spark expression.
 """
 
 from __future__ import annotations
@@ -82,27 +82,35 @@ def phrase_matches(documents: DataFrame, benchmark: DataFrame, length: int = 13)
     return runs.where(f"end - start >= least(n, {length})").select("doc_id", "item_id", F.col("start").cast("int"), F.col("end").cast("int"))
 
 
-def proximity_matches(documents: DataFrame, benchmark: DataFrame, terms: int = 5, within: int = 25) -> DataFrame:
-    """Places where the ``terms`` rarest terms of a benchmark item stand within ``within`` words, in any order.
+def proximity_matches(documents: DataFrame, benchmark: DataFrame, terms: int = 5, enough: int = 4, within: int = 25) -> DataFrame:
+    """Places where most of the rare terms of a benchmark passage stand close together, in any order.
 
-    Returns ``doc_id, item_id, start, end``: for every word that completes such a group,
-    the shortest span that ends with it, in word positions, the end exclusive. An item
-    with fewer different terms needs all of them; one with a rarest term that no document
-    holds has no match. Null texts have no words. ``doc_id`` must be unique.
+    An item is cut into passages of ``within`` words, which overlap by half. Of the ``terms``
+    rarest terms of a passage, among those that the documents hold, ``enough`` must stand
+    within ``within`` words; a passage of fewer different terms needs them all.
+    Returns ``doc_id, item_id, start, end``: for every such word that completes a group, the
+    shortest span that ends with it, in word positions, the end exclusive. Null texts have
+    no words. ``doc_id`` must be unique.
     """
     scratch = Scratch(documents.sparkSession)
     texts = documents.select("doc_id", _words("text").alias("words"))
     items = scratch.write(_numbered_items(benchmark))
-    known = items.select("number", "item_id", F.explode(F.array_distinct("item")).alias("term")).join(_term_counts(texts, items), "term", "left")
-    by_count = F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term")))  # at most the words of one item
-    rarest = known.groupBy("number", "item_id").agg(F.slice(by_count, 1, terms).alias("rarest"))
-    wanted = rarest.select("number", "item_id", F.size("rarest").alias("needed"), F.posexplode("rarest.term").alias("slot", "term"))
+    counts = scratch.write(_term_counts(texts, items))
+    last = f"greatest(size(item) - {within}, 0)"
+    starts = F.explode(F.expr(f"array_union(sequence(0, {last}, {max(within // 2, 1)}), array({last}))"))
+    passages = items.select("number", "item_id", "item", starts.alias("passage")).select(
+        "number", "item_id", "passage", F.expr(f"array_distinct(slice(item, passage + 1, {within}))").alias("passage_terms")
+    )
+    known = passages.select("number", "item_id", "passage", F.least(F.size("passage_terms"), F.lit(enough)).alias("needed"), F.explode("passage_terms").alias("term")).join(counts, "term")
+    by_count = F.sort_array(F.collect_list(F.struct("count", "term")))  # at most the words of one passage
+    rarest = known.groupBy("number", "item_id", "passage", "needed").agg(F.slice(by_count, 1, terms).alias("rarest")).where("size(rarest) >= needed")
+    wanted = rarest.select("number", "item_id", "passage", "needed", F.posexplode("rarest.term").alias("slot", "term"))
 
     places = texts.select("doc_id", F.posexplode("words").alias("pos", "term")).join(scratch.write(wanted), "term")
-    so_far = Window.partitionBy("doc_id", "number").orderBy("pos")
+    so_far = Window.partitionBy("doc_id", "number", "passage").orderBy("pos")
     latest = F.array(*(F.last(F.when(F.col("slot") == i, F.col("pos")), ignorenulls=True).over(so_far) for i in range(terms)))
-    spans = places.select("doc_id", "item_id", "needed", "pos", F.array_compact(latest).alias("latest")).where("size(latest) = needed")
-    return spans.select("doc_id", "item_id", F.array_min("latest").alias("start"), F.expr("pos + 1").alias("end")).where(f"end - start <= {within}")
+    spans = places.select("doc_id", "item_id", "needed", "pos", F.sort_array(F.array_compact(latest), asc=False).alias("latest")).where("size(latest) >= needed")
+    return spans.select("doc_id", "item_id", F.expr("latest[needed - 1]").alias("start"), F.expr("pos + 1").alias("end")).where(f"end - start <= {within}").distinct()
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 13, share: float = 0.05) -> DataFrame:
@@ -125,8 +133,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 13,
 
 
 def contamination_report(spark, source_dir: str) -> DataFrame:
-    """Benchmark words and items in each document."""
-    found = contamination(spark.read.parquet(f"{source_dir}/documents.parquet"), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return found.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated"
+    """Benchmark words and items in each document, and the items of which it seems to hold a reworded passage."""
+    documents, benchmark = (spark.read.parquet(f"{source_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    near = proximity_matches(documents, benchmark).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("near"))
+    near_items = F.coalesce("near", F.array().cast("array<string>"))
+    return contamination(documents, benchmark).join(near, "doc_id", "left").select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+        F.size(near_items).cast("long").alias("n_near_items"), F.array_join(near_items, ",").alias("near_items"),
     )
