@@ -37,7 +37,17 @@ def _term_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
     return texts.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count()
 
 
-def phrase_matches(documents: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
+def counted_items(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The benchmark's items and how often the documents hold each of their terms, both written.
+
+    Every search below needs them; give them to several searches to count only once.
+    """
+    scratch = Scratch(documents.sparkSession)
+    items = scratch.write(_numbered_items(benchmark))
+    return items, scratch.write(_term_counts(documents.select(_words("text").alias("words")), items))
+
+
+def phrase_matches(documents: DataFrame, benchmark: DataFrame, length: int = 13, counted: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Runs of words that a document and a benchmark item have in common.
 
     Returns ``doc_id, item_id, start, end``: word positions in the document, the end
@@ -46,8 +56,7 @@ def phrase_matches(documents: DataFrame, benchmark: DataFrame, length: int = 13)
     """
     scratch = Scratch(documents.sparkSession)
     texts = documents.select("doc_id", _words("text").alias("words"))
-    items = scratch.write(_numbered_items(benchmark))
-    counts = scratch.write(_term_counts(texts, items))
+    items, counts = counted or counted_items(documents, benchmark)
 
     # the two rarest terms of every window, as places in the item
     windows = items.select("number", "item", F.explode(F.expr(f"sequence(0, greatest(size(item) - {length}, 0))")).alias("window"))
@@ -82,7 +91,9 @@ def phrase_matches(documents: DataFrame, benchmark: DataFrame, length: int = 13)
     return runs.where(f"end - start >= least(n, {length})").select("doc_id", "item_id", F.col("start").cast("int"), F.col("end").cast("int"))
 
 
-def proximity_matches(documents: DataFrame, benchmark: DataFrame, terms: int = 5, enough: int = 4, within: int = 25) -> DataFrame:
+def proximity_matches(
+    documents: DataFrame, benchmark: DataFrame, terms: int = 5, enough: int = 4, within: int = 25, counted: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Places where most of the rare terms of a benchmark passage stand close together, in any order.
 
     An item is cut into passages of ``within`` words, which overlap by half. Of the ``terms``
@@ -94,8 +105,7 @@ def proximity_matches(documents: DataFrame, benchmark: DataFrame, terms: int = 5
     """
     scratch = Scratch(documents.sparkSession)
     texts = documents.select("doc_id", _words("text").alias("words"))
-    items = scratch.write(_numbered_items(benchmark))
-    counts = scratch.write(_term_counts(texts, items))
+    items, counts = counted or counted_items(documents, benchmark)
     last = f"greatest(size(item) - {within}, 0)"
     starts = F.explode(F.expr(f"array_union(sequence(0, {last}, {max(within // 2, 1)}), array({last}))"))
     passages = items.select("number", "item_id", "item", starts.alias("passage")).select(
@@ -113,7 +123,9 @@ def proximity_matches(documents: DataFrame, benchmark: DataFrame, terms: int = 5
     return spans.select("doc_id", "item_id", F.expr("latest[needed - 1]").alias("start"), F.expr("pos + 1").alias("end")).where(f"end - start <= {within}").distinct()
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 13, share: float = 0.05) -> DataFrame:
+def contamination(
+    documents: DataFrame, benchmark: DataFrame, length: int = 13, share: float = 0.05, counted: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """How much of each document stands in the benchmark, and whether that is too much.
 
     A word is hit if it lies in any common run of ``phrase_matches``. A document is
@@ -121,7 +133,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 13,
     has no words; ``items`` lists the matching items as sorted strings.
     """
     scratch = Scratch(documents.sparkSession)
-    runs = phrase_matches(documents, benchmark, length).groupBy("doc_id").agg(
+    runs = phrase_matches(documents, benchmark, length, counted).groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"), F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")
     )
     union = "aggregate(runs, struct(0L as n, 0 as upto), (a, r) -> struct(a.n + greatest(0, r.end - greatest(r.start, a.upto)) as n, greatest(a.upto, r.end) as upto), a -> a.n)"
@@ -135,9 +147,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 13,
 def contamination_report(spark, source_dir: str) -> DataFrame:
     """Benchmark words and items in each document, and the items of which it seems to hold a reworded passage."""
     documents, benchmark = (spark.read.parquet(f"{source_dir}/{name}.parquet") for name in ("documents", "benchmark"))
-    near = proximity_matches(documents, benchmark).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("near"))
+    counted = counted_items(documents, benchmark)
+    near = proximity_matches(documents, benchmark, counted=counted).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("near"))
     near_items = F.coalesce("near", F.array().cast("array<string>"))
-    return contamination(documents, benchmark).join(near, "doc_id", "left").select(
+    return contamination(documents, benchmark, counted=counted).join(near, "doc_id", "left").select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
         F.size(near_items).cast("long").alias("n_near_items"), F.array_join(near_items, ",").alias("near_items"),
     )
