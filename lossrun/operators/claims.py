@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, Settings
-from lossrun.functions import accident_quarter, first_match, month_index
+from lossrun.functions import accident_quarter, first_match, month_index, shuffled
 from lossrun.operators.policy import repeat_rows
 from lossrun.operators.premium import exact_amount
 
@@ -158,7 +158,7 @@ def attach_claims_to_terms(features: DataFrame, terms: DataFrame, max_span_month
     """
     keyed = keyed_features(features)
     keyed = keyed.withColumn("month_key", F.explode(F.array(F.col("loss_month"), F.lit(ANY_MONTH))))
-    keys = term_month_keys(terms, max_span_months)
+    keys = shuffled(term_month_keys(terms, max_span_months))
     cond = _in_force(keyed, keys, ("pol_num",)) & (keyed["month_key"] == keys["loss_month"])
     attached = keyed.join(keys, cond, "inner").select(*[keyed[c] for c in FEATURE_COLUMNS], keys["pol_pk"])
     return attached.select(*FEATURE_COLUMNS, "pol_pk", accident_quarter("acc_mo").alias("yyyyqt"))
@@ -175,7 +175,7 @@ def unattached_features(features: DataFrame, terms: DataFrame, max_span_months:
     """
     keyed = keyed_features(features)
     keyed = keyed.withColumn("month_key", F.explode(F.array(F.col("loss_month"), F.lit(ANY_MONTH))))
-    keys = term_month_keys(terms, max_span_months)
+    keys = shuffled(term_month_keys(terms, max_span_months))
     cond = _in_force(keyed, keys, ("pol_num",)) & (keyed["month_key"] == keys["loss_month"])
     missed = keyed.join(keys, cond, "left_anti")
     any_month = F.col("month_key").eqNullSafe(F.lit(ANY_MONTH))
@@ -191,7 +191,7 @@ def unattached_features(features: DataFrame, terms: DataFrame, max_span_months:
 def terms_in_force(losses: DataFrame, terms: DataFrame, max_span_months: int = MAX_SPAN_MONTHS) -> DataFrame:
     """Each row of ``losses`` (with ``pol_num`` and ``loss_dt``) once per term row in force, with its ``pol_pk``."""
     keyed = keyed_features(losses).withColumn("month_key", F.explode(F.array(F.col("loss_month"), F.lit(ANY_MONTH))))
-    keys = term_month_keys(terms, max_span_months)
+    keys = shuffled(term_month_keys(terms, max_span_months))
     cond = _in_force(keyed, keys, ("pol_num",)) & (keyed["month_key"] == keys["loss_month"])
     return keyed.join(keys, cond).select(*[keyed[c] for c in losses.columns], keys["pol_pk"])
 
@@ -200,9 +200,10 @@ def insured_records(records: DataFrame, vehicles: DataFrame, max_span_months: in
     """Reserve records whose policy had a vehicle in force on the loss date, each once however many there were."""
     losses = records.select("pol_num", "loss_dt").distinct()
     keyed = keyed_features(losses).withColumn("month_key", F.explode(F.array(F.col("loss_month"), F.lit(ANY_MONTH))))
-    keys = term_month_keys(vehicles, max_span_months)
+    keys = shuffled(term_month_keys(vehicles, max_span_months))
     cond = _in_force(keyed, keys, ("pol_num",)) & (keyed["month_key"] == keys["loss_month"])
-    return records.join(keyed.join(keys, cond, "left_semi").select("pol_num", "loss_dt"), ["pol_num", "loss_dt"], "left_semi")
+    insured = keyed.join(keys, cond, "left_semi").select("pol_num", "loss_dt")
+    return records.join(shuffled(insured), ["pol_num", "loss_dt"], "left_semi")
 
 
 def quarter_claims(attached: DataFrame) -> DataFrame:

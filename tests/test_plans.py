@@ -3,6 +3,7 @@
 import pytest
 
 from lossrun import jobs
+from lossrun.plans import comparison, pricing, record_fates
 from lossrun.plans import exhibits as X
 from lossrun.sources import Sources
 
@@ -63,3 +64,17 @@ def test_term_rows_are_the_keys_of_exhibit_1(spark, request, folder):
     keys = X.term_rows(src)
     assert_same_rows(keys.toPandas(), X.exhibit_by_attributes(src).select(*keys.columns).toPandas())
     assert "pol_vehicleraw" not in _plan(X.attached_claims(src))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "claims_attached_to_terms",
+    ],
+)
+def test_policies_terms_and_vehicles_are_not_broadcast(spark, sf001, monkeypatch, name):
+    for module in (comparison, pricing, record_fates):
+        monkeypatch.setattr(module, "stored", lambda df, label: df)  # so that one plan shows every join
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert not [line for line in broadcast if any(key in line for key in ("pol_num", "pol_pk", "veh_unit_pk"))]
