@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, TERM_ATTRIBUTES, TERM_KEYS, WIDE_COVERAGES, Settings
-from lossrun.functions import day_fraction, days_between, lookup, year_days
+from lossrun.functions import day_fraction, days_between, lookup, shuffled, year_days
 
 # Columns of a vehicle term carried from the source, in source order.
 VEHICLE_COLUMNS = (
@@ -186,7 +186,8 @@ def weigh_by_source(vehicles: DataFrame, raw: DataFrame) -> DataFrame:
     ``copies`` is how many raw rows it stands for, 1 where there is none. Sums take it as
     a weight, so a vehicle repeated millions of times in the raw table is one row throughout.
     """
-    joined = vehicles.join(business_source_copies(raw.select("veh_unit_pk", "final_bus_src")), "veh_unit_pk", "left")
+    sources = business_source_copies(raw.select("veh_unit_pk", "final_bus_src"))
+    joined = vehicles.join(shuffled(sources), "veh_unit_pk", "left")
     return joined.withColumn("copies", F.coalesce("copies", F.lit(1).cast("long")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, Settings
+from lossrun.functions import shuffled
 
 # Full-term premium columns, in output order.
 FT_COVERAGES = ("bi", "pd", "coll", "comp", "pip", "um", "total")
@@ -169,7 +170,7 @@ def attach_vehicle_premium(vehicles: DataFrame, written: DataFrame, onlevel: Dat
     Missing on-level premium stays NULL: a vehicle in no premium table has no
     on-level figure at all, which is not the same as zero.
     """
-    joined = vehicles.join(written, "veh_unit_pk", "left").join(onlevel, "veh_unit_pk", "left")
+    joined = vehicles.join(shuffled(written), "veh_unit_pk", "left").join(shuffled(onlevel), "veh_unit_pk", "left")
     return joined.withColumns({f"ft_prmm_{c}": F.coalesce(F.col(f"ft_prmm_{c}"), F.lit(0.0)) for c in FT_COVERAGES})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, Settings
-from lossrun.functions import day_fraction, days_between, quarter_index
+from lossrun.functions import day_fraction, days_between, quarter_index, shuffled
 from lossrun.operators.policy import copies
 
 
@@ -136,7 +136,7 @@ def combine_premium_claims(premium: DataFrame, claims: DataFrame, loss_basis: st
     """Left-join claim cells to premium cells on ``pol_pk, cvg, yyyyqt``; missing counts and
     loss are 0. ``loss`` is incurred or paid loss, by ``loss_basis``."""
     loss_col = _loss_column(loss_basis)
-    joined = premium.join(claims, ["pol_pk", "cvg", "yyyyqt"], "left")
+    joined = premium.join(shuffled(claims), ["pol_pk", "cvg", "yyyyqt"], "left")
     return joined.select(
         "pol_pk", "yyyyqt", "cvg", "ee", "ep", "olep",
         F.coalesce(F.col("rpt_cnt"), F.lit(0).cast("long")).alias("rpt_cnt"),
@@ -188,7 +188,7 @@ def wide_quarter_claims(
 def combine_wide(premium_wide: DataFrame, claims_wide: DataFrame, coverages: Sequence[str]) -> DataFrame:
     """Left-join wide claim cells to wide premium cells; missing counts and loss are 0.
     Output columns ``pol_pk, yyyyqt`` then the six measures of each coverage."""
-    joined = premium_wide.join(claims_wide, ["pol_pk", "yyyyqt"], "left")
+    joined = premium_wide.join(shuffled(claims_wide), ["pol_pk", "yyyyqt"], "left")
     cols = ["pol_pk", "yyyyqt"]
     out = [F.col(c) for c in cols]
     for cov in coverages:

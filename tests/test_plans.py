@@ -70,6 +70,7 @@ def test_term_rows_are_the_keys_of_exhibit_1(spark, request, folder):
     "name",
     [
         "claims_attached_to_terms",
+        "accident_quarter_measures_wide",
     ],
 )
 def test_policies_terms_and_vehicles_are_not_broadcast(spark, sf001, monkeypatch, name):
