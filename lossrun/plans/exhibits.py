@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, QUARTER_MEASURES, TERM_ATTRIBUTES, TERM_KEYS, WIDE_COVERAGES, Settings
+from lossrun.functions import shuffled
 from lossrun.operators import claims as C
 from lossrun.operators import policy as P
 from lossrun.operators import premium as M
@@ -163,7 +164,7 @@ def accident_quarter_measures_wide(src: Sources, settings: Settings = DEFAULT) -
 
 def attach_policy_dims(wide: DataFrame, terms: DataFrame) -> DataFrame:
     """Left-join the one-row-per-term dimensions on ``pol_pk``."""
-    return wide.join(P.policy_dims(terms), "pol_pk", "left")
+    return wide.join(shuffled(P.policy_dims(terms)), "pol_pk", "left")
 
 
 def exhibit_by_accident_quarter_stepwise(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
