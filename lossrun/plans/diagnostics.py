@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, Settings
-from lossrun.functions import days_between, month_index
+from lossrun.functions import days_between, month_index, shuffled
 from lossrun.operators import claims as C
 from lossrun.operators import quarters as Q
 from lossrun.operators.claims import FEATURE_KEYS
@@ -129,7 +129,7 @@ def multiply_attached_features(attached: DataFrame) -> DataFrame:
 def claims_without_exposure(quarter_claims: DataFrame, quarter_premium: DataFrame) -> DataFrame:
     """Claim cells with no premium cell of the same term, coverage and quarter."""
     return quarter_claims.join(
-        quarter_premium.select("pol_pk", "cvg", "yyyyqt"), ["pol_pk", "cvg", "yyyyqt"], "left_anti"
+        shuffled(quarter_premium.select("pol_pk", "cvg", "yyyyqt")), ["pol_pk", "cvg", "yyyyqt"], "left_anti"
     )
 
 
