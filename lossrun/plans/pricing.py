@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, Settings
-from lossrun.functions import month_index
+from lossrun.functions import month_index, shuffled
 from lossrun.operators import claims as C
 from lossrun.plans import exhibits as X
 from lossrun.plans.development import ultimate_loss_ratio
@@ -93,12 +93,12 @@ def past_claims(terms: DataFrame, records: DataFrame, years: int = 3) -> DataFra
     since = F.add_months("start", -12 * years)
     months = F.sequence(month_index(since), month_index("start"))
     spans = starts.select("pol_num", "start").distinct().select("pol_num", "start", since.alias("since"), F.explode(months).alias("month"))
-    found = spans.join(claims, ["pol_num", "month"]).where("since <= loss_dt and loss_dt < start")
+    found = spans.join(shuffled(claims), ["pol_num", "month"]).where("since <= loss_dt and loss_dt < start")
     counts = found.groupBy("pol_num", "start").agg(F.countDistinct("clm_num").alias("n"))
     n = F.coalesce("n", F.lit(0))
     known = F.col("pol_num").isNotNull() & F.col("start").isNotNull()
     label = F.when(known & (n >= MOST_CLAIMS), f"{MOST_CLAIMS}+").when(known, n.cast("string"))
-    return starts.join(counts, ["pol_num", "start"], "left").select("pol_pk", label.alias("past_claims"))
+    return starts.join(shuffled(counts), ["pol_num", "start"], "left").select("pol_pk", label.alias("past_claims"))
 
 
 def frequency_by_claim_history(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
@@ -106,7 +106,7 @@ def frequency_by_claim_history(src: Sources, settings: Settings = DEFAULT) -> Da
     history = past_claims(X.term_rows(src, settings), src.t_loss_reserve.where(C.claim_kind_condition(settings)))
     cells = X.unpivot_exhibit2(X.exhibit_by_accident_quarter(src, settings), settings.accident_quarter_coverages, keep=["pol_pk"])
     per_term = cells.groupBy("pol_pk", "cvg").agg(*(F.sum(c).alias(c) for c in ("ee", "ep", "rpt_cnt", "loss")))
-    sums = per_term.join(history, "pol_pk", "left").groupBy("past_claims", "cvg").agg(
+    sums = per_term.join(shuffled(history), "pol_pk", "left").groupBy("past_claims", "cvg").agg(
         F.count("pol_pk").alias("terms"), F.sum("ee").cast("decimal(38,4)").alias("ee"), F.sum("ep").alias("ep"),
         F.sum("rpt_cnt").cast("long").alias("rpt_cnt"), F.round(F.sum("loss"), 2).alias("loss"),
     )

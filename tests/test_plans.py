@@ -76,6 +76,7 @@ def test_term_rows_are_the_keys_of_exhibit_1(spark, request, folder):
         "claim_frequency_by_quarter",
         "claims_without_exposure",
         "frequency_by_bi_limit",
+        "frequency_by_claim_history",
     ],
 )
 def test_policies_terms_and_vehicles_are_not_broadcast(spark, sf001, monkeypatch, name):
