@@ -77,6 +77,7 @@ def test_term_rows_are_the_keys_of_exhibit_1(spark, request, folder):
         "claims_without_exposure",
         "frequency_by_bi_limit",
         "frequency_by_claim_history",
+        "loss_conservation",
     ],
 )
 def test_policies_terms_and_vehicles_are_not_broadcast(spark, sf001, monkeypatch, name):
