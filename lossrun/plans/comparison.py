@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, Settings
+from lossrun.functions import shuffled
 from lossrun.plans import exhibits as X
 from lossrun.plans.development import booked_before_valuation
 from lossrun.plans.reports import ratio
@@ -38,7 +39,7 @@ def compared_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance
     kinds = dict(new.dtypes)
     columns = [c for c in old.columns if c in kinds and c not in keys]
     side = lambda df, name: df.select(*keys, F.struct(*columns).alias(name))
-    paired = side(old, "old").join(side(new, "new"), list(keys), "full_outer")
+    paired = side(old, "old").join(shuffled(side(new, "new")), list(keys), "full_outer")
     changes = F.array_compact(F.array(*(
         F.when(_differ(F.col(f"old.`{c}`"), F.col(f"new.`{c}`"), kinds[c], tolerance), F.struct(
             F.lit(c).alias("column_name"), F.col(f"old.`{c}`").cast("string").alias("old_value"), F.col(f"new.`{c}`").cast("string").alias("new_value")
