@@ -82,6 +82,7 @@ def test_term_rows_are_the_keys_of_exhibit_1(spark, request, folder):
         "loss_ratio_by_territory",
         "mart_comparison",
         "multiply_attached_features",
+        "premium_lift",
     ],
 )
 def test_policies_terms_and_vehicles_are_not_broadcast(spark, sf001, monkeypatch, name):
