@@ -86,6 +86,7 @@ def test_term_rows_are_the_keys_of_exhibit_1(spark, request, folder):
         "quarter_claims_long",
         "quarter_combined_long",
         "quarter_combined_long_paid",
+        "rate_indication",
     ],
 )
 def test_policies_terms_and_vehicles_are_not_broadcast(spark, sf001, monkeypatch, name):
