@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT, Settings
-from lossrun.functions import accident_quarter, first_match
+from lossrun.functions import accident_quarter, first_match, shuffled
 from lossrun.operators import claims as C
 from lossrun.operators.premium import exact_amount
 from lossrun.plans import exhibits as X
@@ -39,19 +39,19 @@ def place_fates(places: DataFrame, terms: DataFrame, exposed: DataFrame) -> Data
 
     ``exposed`` has the ``pol_pk`` and ``yyyyqt`` of the exhibit's rows.
     """
-    in_force = C.terms_in_force(places, terms).join(exposed.withColumn("exposed", F.lit(True)), ["pol_pk", "yyyyqt"], "left")
+    in_force = C.terms_in_force(places, terms).join(shuffled(exposed.withColumn("exposed", F.lit(True))), ["pol_pk", "yyyyqt"], "left")
     attached = in_force.groupBy(*PLACE).agg(F.count("exposed").alias("often"))
     spelling = F.lower(F.trim("pol_num")).alias("spelling")
     numbers = terms.select("pol_num").distinct()
     known = numbers.where("pol_num is not null").withColumn("known", F.lit(True))
     spellings = numbers.select(spelling).distinct().withColumn("similar", F.lit(True))
-    policies = places.select("pol_num", spelling).distinct().join(known, "pol_num", "left").join(spellings, "spelling", "left")
+    policies = places.select("pol_num", spelling).distinct().join(shuffled(known), "pol_num", "left").join(shuffled(spellings), "spelling", "left")
     fate = first_match([
         (F.col("often") > 1, "counted repeatedly"), (F.col("often") == 1, "counted once"), (F.col("often") == 0, "no exposure"),
         (F.col("known"), "outside terms"), (F.col("similar"), "misspelt policy"),
     ], "unknown policy")
     # a loss without a date is in force nowhere, so it may miss its partner in this join
-    joined = places.join(attached, list(PLACE), "left").join(policies.select("pol_num", "known", "similar"), "pol_num")
+    joined = places.join(shuffled(attached), list(PLACE), "left").join(shuffled(policies.select("pol_num", "known", "similar")), "pol_num")
     return joined.select(*PLACE, fate.alias("place_fate"), F.coalesce("often", F.lit(0)).alias("often"))
 
 
@@ -71,7 +71,7 @@ def reserve_record_fates(src: Sources, out_dir: str, settings: Settings = DEFAUL
     same = F.col("scope_fate").isNull()
     for c in PLACE:
         same &= F.col(c).eqNullSafe(F.col(f"place_{c}"))
-    followed = records.join(placed, same, "left").withColumn("fate", F.coalesce("scope_fate", "place_fate"))
+    followed = records.join(shuffled(placed), same, "left").withColumn("fate", F.coalesce("scope_fate", "place_fate"))
     lost = followed.where(~F.col("fate").isin(*OUT_OF_SCOPE, *COUNTED))
     replace_mart(lost.select(*src.t_loss_reserve.drop("cvg").columns, "cvg", "fate"), out_dir, "lost_records")
 

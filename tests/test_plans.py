@@ -88,6 +88,7 @@ def test_term_rows_are_the_keys_of_exhibit_1(spark, request, folder):
         "quarter_combined_long_paid",
         "rate_indication",
         "rating_relativities",
+        "reserve_record_fates",
     ],
 )
 def test_policies_terms_and_vehicles_are_not_broadcast(spark, sf001, monkeypatch, name):
