@@ -91,6 +91,7 @@ def test_term_rows_are_the_keys_of_exhibit_1(spark, request, folder):
         "reserve_record_fates",
         "ultimate_loss_ratio",
         "unattached_claim_features",
+        "valuation_movement",
     ],
 )
 def test_policies_terms_and_vehicles_are_not_broadcast(spark, sf001, monkeypatch, name):
