@@ -92,6 +92,7 @@ def test_term_rows_are_the_keys_of_exhibit_1(spark, request, folder):
         "ultimate_loss_ratio",
         "unattached_claim_features",
         "valuation_movement",
+        "exhibit_by_accident_quarter_paid_basis",
     ],
 )
 def test_policies_terms_and_vehicles_are_not_broadcast(spark, sf001, monkeypatch, name):
