@@ -1,13 +1,14 @@
 """Score text with a class-based bigram language model.
 
 A word's probability is that of its class after the class before, times that of the word
-within its class. The most frequent words are put into classes by exchange: each word in
-turn moves to the class that raises the likelihood of the training text most. All other
-words belong to the class of their length. Counts come from the whole training text.
+within its class. Every word of the training text is put into a class by exchange, which
+moves a word to the class that raises the likelihood of that text most. The most frequent
+words take turns until the classes settle; all others then join the class in which their
+neighbours are likeliest, word by word in parallel. Counts come from the whole training text.
 
 Only tables of bounded size reach the driver: a given number of the most frequent words,
-and the bigrams of those that are clustered. All other word counts stay distributed and
-meet the documents' words in a join.
+and the bigrams of those that form the classes. Counts and classes of all other words stay
+distributed and meet the documents' words in a join.
 """
 
 from __future__ import annotations
@@ -16,32 +17,45 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.llm import arrays
 from lossrun.llm.scratch import Scratch
 
 LENGTHS = 16
-"""Classes by word length; the last holds all longer words."""
+"""Lengths that are told apart, for words without a class; the last stands for all longer words."""
 
 
-def _sequence(words: arrays.Words, known: np.ndarray, rank: np.ndarray, clustered: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit of every token, with an end after each document, and its place among ``known`` (else -1).
+def _places(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Place of every id among the rising ``known``, else -1."""
+    if not len(known):
+        return np.full(len(ids), -1)
+    at = np.searchsorted(known, ids)
+    at[at == len(known)] = 0
+    return np.where(known[at] == ids, at, -1)
+
+
+def _with_ends(tokens: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """``tokens`` with an ``end`` after each document, and where each token went."""
+    docs = len(first) - 1
+    to = np.arange(len(tokens)) + np.repeat(np.arange(docs), np.diff(first))
+    whole = np.full(len(tokens) + docs, end)
+    whole[to] = tokens
+    return whole, to
+
+
+def _sequence(words: arrays.Words, known: np.ndarray, rank: np.ndarray, clustered: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit of every token and document end, where each word stands among them, and its place among ``known`` (else -1).
 
     Units are the clustered words by rank, then word lengths, then the end.
     """
-    at = np.searchsorted(known, words.ids)
-    at[at == len(known)] = 0
-    found = known[at] == words.ids if len(known) else np.zeros(len(at), bool)
+    at = _places(words.ids, known)
     unit = clustered + np.minimum(words.end - words.start, LENGTHS) - 1
-    top = found.copy()
-    top[found] = rank[at[found]] < clustered
+    top = np.flatnonzero(at >= 0)
+    top = top[rank[at[top]] < clustered]
     unit[top] = rank[at[top]]
-    row = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    units = np.full(len(unit) + len(words.first) - 1, clustered + LENGTHS)
-    units[np.arange(len(unit)) + row] = unit
-    return units, np.where(found, at, -1)
+    return *_with_ends(unit, words.first, clustered + LENGTHS), at
 
 
 def _word_counts(batches):
@@ -53,15 +67,15 @@ def _word_counts(batches):
             yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(size, pa.int32()), pa.array(n)], ["word", "length", "n"])
 
 
-def _bigrams(known: np.ndarray, rank: np.ndarray, clustered: int):
-    size = clustered + LENGTHS + 1
+def _pair_counts(size: int, sequence):
+    """How often each of ``size`` kinds of token follows each other one; ``sequence`` gives the kinds in a slice of texts."""
 
     def run(batches):
         total = np.zeros(size * size, np.int64)
         for batch in batches:
             for texts in arrays.text_slices(batch):
-                units, _ = _sequence(arrays.split_words(texts, lower=True), known, rank, clustered)
-                pair, n = np.unique(np.concatenate(([size - 1], units[:-1])) * size + units, return_counts=True)
+                kinds = sequence(texts)
+                pair, n = np.unique(np.concatenate(([size - 1], kinds[:-1])) * size + kinds, return_counts=True)
                 total[pair] += n
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "n"])
@@ -69,6 +83,13 @@ def _bigrams(known: np.ndarray, rank: np.ndarray, clustered: int):
     return run
 
 
+def _pairs(texts: DataFrame, size: int, sequence) -> np.ndarray:
+    rows = texts.mapInArrow(_pair_counts(size, sequence), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # at most size ** 2 rows
+    total = np.zeros(size * size, np.int64)
+    total[rows.column("pair").to_numpy()] = rows.column("n").to_numpy()
+    return total.reshape(size, size)
+
+
 def exchange(bigrams: np.ndarray, words: int, classes: int, sweeps: int = 4) -> np.ndarray:
     """Class of every unit: the first ``words`` units share ``classes``, each other unit has its own."""
     n = bigrams.astype(float)
@@ -107,57 +128,115 @@ def exchange(bigrams: np.ndarray, words: int, classes: int, sweeps: int = 4) ->
     return group
 
 
-@dataclass
-class _Model:
-    """What every task needs to score a document; its size does not depend on the corpus."""
+def _neighbours(known: np.ndarray, rank: np.ndarray, length: np.ndarray, clustered: int, group: np.ndarray):
+    """How often every word that is not clustered follows each class, and (counted on from there) precedes it."""
+    classes = int(group.max()) + 1
+    size = 2 * classes
 
-    known: np.ndarray  # ids of the most frequent words, rising
-    rank: np.ndarray
-    clustered: int
-    count: np.ndarray
-    group: np.ndarray  # class of each unit
-    step: np.ndarray  # log10 probability of a class after another
-    inside: np.ndarray  # log10 of tokens and kinds of a class, the divisor of a word's share
-    tokens: int
-    kinds: int
-    ends: int
+    def rows(word, length, place, near, n):
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip((word.view(np.int64), length, place, near, n), kinds)], ["word", "length", "place", "near", "n"])
 
+    def run(batches):
+        total = np.zeros(len(known) * size, np.int32)  # of the frequent words, which are sent once a task
+        for batch in batches:
+            for texts in arrays.text_slices(batch):
+                words = arrays.split_words(texts, lower=True)
+                units, to, at = _sequence(words, known, rank, clustered)
+                near = group[units]
+                before, after = near[to - 1], classes + near[to + 1]
+                often = np.flatnonzero(at >= 0)
+                for side in (before, after):
+                    np.add.at(total, at[often] * size + side[often], 1)
+                rare = np.flatnonzero(at < 0)
+                long = np.minimum(words.end - words.start, LENGTHS)[rare]
+                one = np.ones(len(rare), np.int64)
+                for side in (before, after):
+                    yield rows(words.ids[rare], long, -one, side[rare], one)
+        total.reshape(-1, size)[rank < clustered] = 0
+        seen = np.flatnonzero(total)
+        for i in range(0, len(seen), 1 << 18):
+            part = seen[i : i + (1 << 18)]
+            place = part // size
+            yield rows(known[place], length[place], place, part % size, total[part])
 
-def _score(model: _Model):
-    """Sums over the known words of each document, and its other words to be looked up."""
+    return run
+
+
+def _join_class(likely: np.ndarray):
+    """Give each word the class in which its neighbours are likeliest; ``likely`` has the logarithm by neighbour and class."""
+    size = len(likely)
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column("near")
+            flat = lists.flatten()
+            row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            near = np.bincount(row * size + flat.field(0).to_numpy(), flat.field(1).to_numpy(), len(lists) * size).reshape(-1, size)
+            n = near[:, : size // 2].sum(1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(n), pa.array((near @ likely).argmax(1), pa.int32())], ["word", "length", "place", "n", "class"])
+
+    return run
+
+
+def _rare_words(known: np.ndarray):
+    """The different words of each document that are not among ``known``."""
 
     def run(batches):
-        base = np.log10(model.tokens + model.kinds + 1)
         for batch in batches:
             for texts in arrays.text_slices(batch):
                 words = arrays.split_words(texts, lower=True)
-                units, at = _sequence(words, model.known, model.rank, model.clustered)
+                rare = np.flatnonzero(_places(words.ids, known) < 0)
+                row, ids = np.repeat(np.arange(len(texts.keys)), np.diff(words.first))[rare], words.ids[rare]
+                order = np.lexsort((ids, row))
+                row, ids = row[order], ids[order]
+                new = np.ones(len(ids), bool)
+                new[1:] = (row[1:] != row[:-1]) | (ids[1:] != ids[:-1])
+                yield pa.RecordBatch.from_arrays([texts.keys.take(pa.array(row[new])), pa.array(ids[new].view(np.int64))], ["doc_id", "word"])
+
+    return run
+
+
+@dataclass
+class _Vocabulary:
+    """Counts and classes of the most frequent words, and the class of a word never seen, by its length."""
+
+    known: np.ndarray  # ids, rising
+    count: np.ndarray
+    group: np.ndarray
+    unseen: np.ndarray
+
+    def look_up(self, texts: arrays.Texts) -> tuple[arrays.Words, np.ndarray, np.ndarray]:
+        """The words of a slice, how often training text has each, and their classes."""
+        words = arrays.split_words(texts, lower=True)
+        count = np.zeros(len(words.ids), np.int64)
+        group = self.unseen[np.minimum(words.end - words.start, LENGTHS) - 1]
+        rare = texts.rows.column("rare").flatten()
+        ids, first = np.unique(rare.field(0).to_numpy().view(np.uint64), return_index=True)
+        for known, n, classes in ((self.known, self.count, self.group), (ids, rare.field(1).to_numpy()[first], rare.field(2).to_numpy()[first])):
+            at = _places(words.ids, known)
+            found = np.flatnonzero(at >= 0)
+            count[found], group[found] = n[at[found]], classes[at[found]]
+        return words, count, group
+
+
+def _score(vocabulary: _Vocabulary, step: np.ndarray, inside: np.ndarray, all_tokens: int, ends: int):
+    """``step``: log10 probability of a class after another; ``inside``: log10 of the divisor of a word's share in its class."""
+
+    def run(batches):
+        for batch in batches:
+            for texts in arrays.text_slices(batch):
+                words, count, group = vocabulary.look_up(texts)
                 docs = len(texts.keys)
                 row = np.repeat(np.arange(docs), np.diff(words.first))
-                group = model.group[units]
-                step = model.step[np.concatenate(([model.group[-1]], group[:-1])), group]
-                step = np.add.reduceat(step, words.first[:-1] + np.arange(docs)) if docs else step
-                own = group[np.arange(len(row)) + row]
-                share = np.where(at >= 0, np.log10(model.count[at] + 1.0), 0) if len(model.count) else np.zeros(len(at))
+                classes, _ = _with_ends(group, words.first, len(step) - 1)
+                steps = np.add.reduceat(step[np.concatenate(([len(step) - 1], classes[:-1])), classes], words.first[:-1] + np.arange(docs))
                 total = lambda x: np.bincount(row, x, docs)
-                end = np.log10(model.ends + 1)
-                whole = [total(np.ones(len(row))) + 1, total(at >= 0) + (model.ends > 0), total(share - base) + end - base, total(share - model.inside[own]) + step]
-                rest = np.flatnonzero(at < 0)
-                order = rest[np.lexsort((words.ids[rest], row[rest]))]
-                new = np.ones(len(order), bool)
-                new[1:] = (row[order][1:] != row[order][:-1]) | (words.ids[order][1:] != words.ids[order][:-1])
-                head = np.flatnonzero(new)
-                times = np.diff(np.append(head, len(order)))
-                none = lambda n, kind: pa.nulls(n, kind)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.concat_arrays([texts.keys, texts.keys.take(pa.array(row[order[head]]))]),
-                        pa.concat_arrays([none(docs, pa.int64()), pa.array(words.ids[order[head]].view(np.int64))]),
-                        pa.concat_arrays([none(docs, pa.int32()), pa.array(times, pa.int32())]),
-                        *(pa.concat_arrays([pa.array(x.astype(float)), none(len(head), pa.float64())]) for x in whole),
-                    ],
-                    ["doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"],
-                )
+                share, n = np.log10(count + 1.0), np.diff(words.first) + 1
+                base = total(share) + np.log10(ends + 1) - n * np.log10(all_tokens)
+                known = total(count > 0).astype(np.int64) + (ends > 0)
+                columns = [pa.array(x) for x in (n, known, base, total(share - inside[group]) + steps)]
+                yield pa.RecordBatch.from_arrays([texts.keys, texts.rows.column("held_out"), *columns], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
@@ -167,55 +246,69 @@ def score_texts(documents: DataFrame, held_out: Column, head: int = 1 << 16, clu
 
     Tokens are runs of anything but ASCII white space, with A-Z in lower case, then one
     end per document.
-    The ``clustered`` most frequent words share ``classes``; the counts of the ``head`` most
+    All words share ``classes``. The ``clustered`` most frequent ones form them, and every other word
+    joins one by its neighbours; a word never seen takes the usual class of words of its length that
+    were seen once. Counts and classes of the ``head`` most
     frequent go to every task. Returns ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under word frequencies alone, each count and the
     number of kinds raised by one) and ``score`` (under the class model). A null text is
-    empty: it has only its end. Without training text all words are equally unknown.
+    empty: it has only its end. Rows that share a ``doc_id`` get the sums over all of them. Without training text all words are equally unknown.
     """
     scratch = Scratch(documents.sparkSession)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"), held_out.alias("held_out"))
     training = texts.where("not held_out").select("doc_id", "text")
     counts = scratch.write(training.mapInArrow(_word_counts, "word long, length int, n long").groupBy("word", "length").agg(F.sum("n").alias("n")))
+    kinds = counts.count()
     top = counts.orderBy(F.desc("n"), "word").limit(head).toArrow()
-    ids, count = (top.column(c).to_numpy() for c in ("word", "n"))
-    order = np.argsort(ids.view(np.uint64))
-    known, rank, count = ids.view(np.uint64)[order], order, count[order]
-
-    units = clustered + LENGTHS + 1
-    pairs = training.mapInArrow(_bigrams(known, rank, clustered), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # at most units ** 2 rows
-    bigrams = np.zeros(units * units, np.int64)
-    bigrams[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
-    bigrams = bigrams.reshape(units, units)
+    scratch.drop(counts)
+    ids, length, count = (top.column(c).to_numpy() for c in ("word", "length", "n"))
+    rank = np.argsort(ids.view(np.uint64))
+    known, length, count = ids.view(np.uint64)[rank], length[rank], count[rank]
+
+    bigrams = _pairs(training, clustered + LENGTHS + 1, lambda texts: _sequence(arrays.split_words(texts, lower=True), known, rank, clustered)[0])
     group = exchange(bigrams, clustered, classes)
-    groups = int(group.max()) + 1
-    member = np.zeros((units, groups))
-    member[np.arange(units), group] = 1
-    table = member.T @ bigrams @ member
-    step = np.log10((table + 0.5) / (table.sum(1, keepdims=True) + 0.5 * groups))
-
-    kinds = np.zeros(units, np.int64)
-    for length, n in counts.groupBy("length").count().collect():
-        kinds[clustered + length - 1] = n
-    kinds[: min(clustered, len(rank))] = 1
-    np.subtract.at(kinds, clustered + top.column("length").to_numpy()[:clustered] - 1, 1)
-    inside = np.log10(member.T @ (bigrams.sum(0) + kinds) + 1)
-    ends = int(bigrams[:, -1].sum())
-    model = _Model(known, rank, clustered, count, group, step, inside, int(bigrams.sum()), counts.count() + (ends > 0), ends)
-
-    columns = "doc_id long, word long, times int, n_tokens double, n_known double, base_score double, score double"
-    scored = texts.select("doc_id", "text").mapInArrow(_score(model), columns)
-    seen = F.log10(F.coalesce("n", F.lit(0)) + 1) * F.col("times")
-    # the share of a rare word in its class has been divided already; its own count comes from the join
-    joined = scored.join(counts.select("word", "n"), "word", "left").select(
-        "doc_id", "n_tokens",
-        F.coalesce("n_known", F.when(F.col("n") > 0, F.col("times")), F.lit(0)).alias("n_known"),
-        F.coalesce("base_score", seen).alias("base_score"), F.coalesce("score", seen).alias("score"),
-    )
-    sums = joined.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-    return sums.join(texts.select("doc_id", "held_out"), "doc_id").select(
-        "doc_id", "held_out", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    member = np.zeros((len(bigrams), int(group.max()) + 1))
+    member[np.arange(len(bigrams)), group] = 1
+    table = member.T @ bigrams @ member + 0.5
+    likely = np.log(np.concatenate((table / table.sum(0), (table / table.sum(1, keepdims=True)).T))[:, :classes])
+
+    near = training.mapInArrow(_neighbours(known, rank, length, clustered, group), "word long, length int, place int, near int, n long")
+    near = near.repartition("word").groupBy("word", "length", "place", "near").agg(F.sum("n").alias("n"))
+    near = near.groupBy("word", "length", "place").agg(F.collect_list(F.struct("near", "n")).alias("near"))  # at most two entries a class
+    classed = scratch.write(near.mapInArrow(_join_class(likely), "word long, length int, place int, n long, class int"))
+
+    own = np.where(rank < clustered, group[np.minimum(rank, clustered - 1)], 0)
+    joined = classed.where("place >= 0").select("place", "class").toArrow()  # at most ``head`` rows
+    own[joined.column("place").to_numpy()] = joined.column("class").to_numpy()
+    members = np.bincount(own[rank < clustered], minlength=classes)
+    once = np.zeros((LENGTHS, classes), np.int64)
+    for size, joined_class, n, n_once in classed.groupBy("length", "class").agg(F.count("*"), F.count_if(F.col("n") == 1)).collect():
+        members[joined_class] += n
+        once[size - 1, joined_class] = n_once
+    vocabulary = _Vocabulary(known, count, own, once.argmax(1))
+
+    rare = texts.select("doc_id", "text").mapInArrow(_rare_words(known), "doc_id long, word long")
+    rare = rare.join(classed.where("place < 0").select("word", "n", "class"), "word").groupBy("doc_id").agg(F.collect_list(F.struct("word", "n", "class")).alias("rare"))
+    rare = scratch.write(rare)  # its shuffles are gone before the texts are shuffled
+    scratch.drop(classed)
+    whole = scratch.write(texts.join(rare, "doc_id", "left"))
+    scratch.drop(rare)
+
+    def sequence(texts: arrays.Texts) -> np.ndarray:
+        words, _, group = vocabulary.look_up(texts)
+        return _with_ends(group, words.first, classes)[0]
+
+    table = _pairs(whole.where("not held_out"), classes + 1, sequence)
+    step = np.log10((table + 0.5) / (table.sum(1, keepdims=True) + 0.5 * (classes + 1)))
+    inside = np.log10(table.sum(0)[:classes] + members + 1)
+    tokens, ends = int(table.sum()), int(table[:, -1].sum())
+    scored = whole.mapInArrow(
+        _score(vocabulary, step, inside, tokens + kinds + (ends > 0) + 1, ends),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     )
+    document = Window.partitionBy("doc_id")
+    scored = scored.withColumns({c: F.sum(c).over(document) for c in ("n_tokens", "n_known", "base_score", "score")})
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def score_report(spark, source_dir: str) -> DataFrame:

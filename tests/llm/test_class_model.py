@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import re
 from collections import Counter
 from zlib import crc32
@@ -40,7 +41,29 @@ def test_exchange_finds_classes():
     assert len(set(group[:12:2])) == 1 and len(set(group[1:12:2])) == 1 and group[0] != group[1]
 
 
+def test_rare_words_join_the_class_of_their_neighbours(spark):
+    # made-up language: a word for a thing and one for a deed take turns; six of each are frequent, all are equally long
+    rng = random.Random(3)
+    things, deeds = ([f"{kind}{i:02}" for i in range(36)] for kind in "td")
+    turns = lambda a, b: " ".join(w for pair in zip(a, b) for w in pair)
+    texts = [turns(rng.choices(things[:6], k=6), rng.choices(deeds[:6], k=6)) for _ in range(200)]
+    for i in range(6, 36):
+        texts += [turns([things[i], rng.choice(things[:6])], [rng.choice(deeds[:6]), deeds[i]])] * 2
+    texts += [turns(things[6:], deeds[6:]), " ".join(things[6:] + deeds[6:])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for head in (12, 1000):
+        rows = class_model.score_texts(documents, F.col("doc_id") >= len(texts) - 2, head, 12, 2).where("held_out").orderBy("doc_id").collect()
+        assert rows[0].base_score == pytest.approx(rows[1].base_score)
+        assert rows[0].score > rows[1].score + 10
+
+
 def test_no_training_text(spark):
     documents = spark.createDataFrame([(1, None), (2, "a b")], "doc_id long, text string")
     rows = class_model.score_texts(documents, F.lit(True)).orderBy("doc_id").collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows] == [(1, 0, 0, 0), (3, 0, 0, 0)]
+
+
+def test_rows_of_one_document_are_summed(spark):
+    documents = spark.createDataFrame([(1, "a b"), (1, "c"), (2, "a")], "doc_id long, text string")
+    rows = class_model.score_texts(documents, F.lit(False), 2, 2, 2).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(1, 5, 5, 7), (1, 5, 5, 7), (2, 2, 2, 7)]
